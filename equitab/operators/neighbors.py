@@ -1,12 +1,12 @@
 """k-nearest-neighbour join on Spark without pairing every query with every training row.
 
-Training points go into a grid of cells of side ``s``. A query probes the cells within
-Chebyshev ring ``r`` of its own cell; every training point within distance ``r * s`` of the
-query lies inside those cells, so once the k-th candidate is that close the answer is exact.
-Queries that are not yet settled probe the next ring. Points are de-duplicated first:
-identical training coordinates keep only their k smallest keys (nothing else can be chosen),
-and identical query coordinates are searched once, so repeated values cost nothing extra.
-Each round's candidates are written to the work folder to cut lineage.
+Training points are placed in a grid of cells. At level ``L`` the cell side is ``s * 2**L``; a query
+probes the 3**d cells around its own. Every training point within one cell side of the query lies in
+those cells, so once the k-th candidate is closer than that, the answer is exact. Queries that are not
+settled go to the next, twice coarser level; the number of levels is logarithmic in the data extent.
+Points are de-duplicated first: identical training coordinates keep only their k smallest keys
+(nothing else can be chosen), and identical query coordinates are searched once, so repeated values
+cost nothing extra. Each level's results are written to the work folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ from pyspark.sql.window import Window
 from equitab.sources import store
 
 
-def _ring(d: int, r: int) -> list[tuple[int, ...]]:
-    if r == 1:
-        return list(itertools.product(range(-1, 2), repeat=d))
-    return [o for o in itertools.product(range(-r, r + 1), repeat=d) if max(abs(x) for x in o) == r]
+def _offsets(d: int) -> list[tuple[int, ...]]:
+    return list(itertools.product(range(-1, 2), repeat=d))
 
 
 def top_k_per_value(df: DataFrame, by: list[str], order: list[str], k: int, salts: int = 64) -> DataFrame:
@@ -39,14 +37,33 @@ def top_k_per_value(df: DataFrame, by: list[str], order: list[str], k: int, salt
                 .filter(F.col("_r") <= k).drop("_r")
 
 
+def _choose_cell_size(tr: DataFrame, t: list[str], n: int, extent: list[float], target: float,
+                      sample_rows: int = 2_000_000, steps: int = 16) -> float:
+    """The largest side, among halvings of the uniform-density guess, whose cells hold on average
+    (weighted by point) at most ``target`` points, measured on a sample of the training points."""
+    d = len(t)
+    guess = max((math.prod(extent) * target / max(n, 1)) ** (1.0 / d), max(extent) / 1e6)
+    sides = [guess / 2.0 ** j for j in range(steps)]
+    sample = tr if n <= sample_rows else tr.sample(fraction=sample_rows / n, seed=7)
+    scale = max(1.0, n / sample_rows)
+    grids = F.array(*[F.struct(F.lit(j).alias("j"), *[F.floor(F.col(c) / F.lit(side)).cast("long").alias(f"c{i}")
+                                                      for i, c in enumerate(t)]) for j, side in enumerate(sides)])
+    counts = sample.select(F.inline(grids)).groupBy("j", *[f"c{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("m"))
+    occupancy = {r.j: r.occ * scale for r in counts.groupBy("j").agg(
+        (F.sum(F.col("m") * F.col("m")) / F.sum("m")).alias("occ")).collect()}       # ``steps`` rows
+    for j, side in enumerate(sides):
+        if occupancy.get(j, 0.0) <= target:
+            return side
+    return sides[-1]
+
+
 def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
              query_keys: list[str], train_keys: list[str], payload: list[str] | None = None,
-             exact: bool = True, cell_size: float | None = None, points_per_cell: float = 32.0,
-             max_rounds: int = 1000) -> DataFrame:
+             exact: bool = True, cell_size: float | None = None, points_per_cell: float = 32.0) -> DataFrame:
     """Rows (query_keys..., rank, nb_<train_keys>..., nb_<payload>..., distance), k per query.
 
-    Ranks follow (distance, train keys). ``exact=False`` stops a query after its first ring as
-    soon as it has k candidates (distances are still the true ones).
+    Ranks follow (distance, train keys). ``exact=False`` settles a query at the first level that
+    gives it k candidates (their distances are still the true ones).
     """
     payload = payload or []
     d = len(features)
@@ -55,56 +72,50 @@ def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
     present = reduce(lambda a, b: a & b, [F.col(f).isNotNull() & ~F.isnan(F.col(f)) for f in features])
     tr = train.filter(present).select(*[F.col(f).cast("double").alias(ti) for f, ti in zip(features, t)],
                                       *[F.col(c).alias(f"nb_{c}") for c in train_keys + payload])
-    tr = top_k_per_value(tr, t, [f"nb_{c}" for c in train_keys], k)
+    tr = store.publish_and_read(top_k_per_value(tr, t, [f"nb_{c}" for c in train_keys], k), "tmp/knn_train")
 
     box = tr.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo{i}") for i, c in enumerate(t)],
                  *[F.max(c).alias(f"hi{i}") for i, c in enumerate(t)]).first()
     n = box["n"]
+    extent = [max(box[f"hi{i}"] - box[f"lo{i}"], 1e-9) if n else 1.0 for i in range(d)]
     if cell_size is None:
-        extent = [max(box[f"hi{i}"] - box[f"lo{i}"], 1e-9) if n else 1.0 for i in range(d)]
-        volume = math.prod(extent)
-        cell_size = (volume * points_per_cell / max(n, 1)) ** (1.0 / d)
-        cell_size = max(cell_size, max(extent) / 1e6)
-    s = float(cell_size)
-    cells = lambda cols: [F.floor(F.col(c) / F.lit(s)).cast("long").alias(f"c{i}") for i, c in enumerate(cols)]
-    tr = store.publish_and_read(tr.select("*", *cells(t)), "tmp/knn_train")
-    tmin = [math.floor(box[f"lo{i}"] / s) if n else 0 for i in range(d)]
-    tmax = [math.floor(box[f"hi{i}"] / s) if n else 0 for i in range(d)]
-
-    qd = queries.filter(present).select(*[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)]).distinct()
-    qd = qd.select("*", *[F.floor(F.col(qi) / F.lit(s)).cast("long").alias(f"qc{i}") for i, qi in enumerate(q)])
-    reach = F.greatest(*[F.greatest(F.col(f"qc{i}") - F.lit(tmin[i]), F.lit(tmax[i]) - F.col(f"qc{i}")) for i in range(d)]) \
-        if d > 1 else F.greatest(F.col("qc0") - F.lit(tmin[0]), F.lit(tmax[0]) - F.col("qc0"))
-    active = store.publish_and_read(qd.withColumn("reach", reach), "tmp/knn_queries")
+        cell_size = _choose_cell_size(tr, t, n, extent, points_per_cell)
+    lo = [box[f"lo{i}"] if n else 0.0 for i in range(d)]
+    hi = [box[f"hi{i}"] if n else 0.0 for i in range(d)]
+
+    active = store.publish_and_read(
+        queries.filter(present).select(*[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)]).distinct(),
+        "tmp/knn_queries")
     order = ["dist2"] + [f"nb_{c}" for c in train_keys]
-    best = None
+    nb_cols = [c for c in tr.columns if c.startswith("nb_")]
+    dist2 = reduce(lambda a, b: a + b, [F.pow(F.col(qi) - F.col(ti), 2) for qi, ti in zip(q, t)])
+    offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _offsets(d)])
     done = []
-    for r in range(1, max_rounds + 1):
-        offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _ring(d, r)])
-        probe = active.select(*q, *[f"qc{i}" for i in range(d)], F.explode(offsets).alias("o"))
-        probe = probe.select(*q, *[(F.col(f"qc{i}") + F.col("o")[i]).alias(f"c{i}") for i in range(d)])
-        dist2 = reduce(lambda a, b: a + b, [F.pow(F.col(qi) - F.col(ti), 2) for qi, ti in zip(q, t)])
-        cand = probe.join(tr, [f"c{i}" for i in range(d)]).select(*q, *[c for c in tr.columns if c.startswith("nb_")],
-                                                                  dist2.alias("dist2"))
-        if best is not None:
-            cand = cand.unionByName(best.join(active.select(*q), q, "left_semi"))
+    level = 0
+    while True:
+        side = float(cell_size) * 2.0 ** level
+        cell = lambda c: F.floor(F.col(c) / F.lit(side)).cast("long")
+        # the 3**d block around the query covers the whole training box: nothing can be missed
+        whole = reduce(lambda a, b: a & b, [(cell(qi) - 1 <= F.lit(math.floor(lo[i] / side)))
+                                            & (cell(qi) + 1 >= F.lit(math.floor(hi[i] / side))) for i, qi in enumerate(q)])
+        probe = active.select(*q, F.explode(offsets).alias("o"))
+        probe = probe.select(*q, *[(cell(qi) + F.col("o")[i]).alias(f"c{i}") for i, qi in enumerate(q)])
+        cells = tr.select("*", *[cell(ti).alias(f"c{i}") for i, ti in enumerate(t)])
+        cand = probe.join(cells, [f"c{i}" for i in range(d)]).select(*q, *nb_cols, dist2.alias("dist2"))
         top = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*q).orderBy(*order))) \
                   .filter(F.col("rank") <= k)
-        top = store.publish_and_read(top, "tmp/knn_round")
+        top = store.publish_and_read(top, "tmp/knn_level")
         status = top.groupBy(*q).agg(F.count(F.lit(1)).alias("m"), F.max("dist2").alias("kth"))
-        status = active.select(*q, "reach").join(status, q, "left")
-        covered = F.lit(r * s) * F.lit(r * s)
-        settled = (F.col("reach") <= r) | ((F.col("m") >= k) & (F.lit(not exact) | (F.col("kth") <= covered)))
-        status = store.publish_and_read(status.withColumn("settled", F.coalesce(settled, F.lit(False))), "tmp/knn_status")
-        finished = status.filter("settled").select(*q)
-        done.append(top.join(finished, q, "left_semi"))
-        active = active.join(status.filter(~F.col("settled")).select(*q), q, "left_semi")
-        active = store.publish_and_read(active, "tmp/knn_queries")
-        best = top
+        status = active.join(status, q, "left")
+        enough = F.coalesce(F.col("m") >= k, F.lit(False))
+        settled = whole | (enough & (F.lit(not exact) | (F.col("kth") < F.lit(side * side))))
+        status = store.publish_and_read(status.withColumn("settled", settled), "tmp/knn_status")
+        done.append(top.join(status.filter("settled").select(*q), q, "left_semi"))
+        active = store.publish_and_read(status.filter(~F.col("settled")).select(*q), "tmp/knn_queries")
         if active.limit(1).count() == 0:
             break
+        level += 1
     results = reduce(DataFrame.unionByName, done)
     keyed = queries.filter(present).select(*query_keys, *[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)])
-    return keyed.join(results, q).select(*query_keys, F.col("rank").cast("int"),
-                                         *[c for c in results.columns if c.startswith("nb_")],
+    return keyed.join(results, q).select(*query_keys, F.col("rank").cast("int"), *nb_cols,
                                          F.sqrt("dist2").alias("distance"))
