@@ -59,20 +59,25 @@ def _choose_cell_size(tr: DataFrame, t: list[str], n: int, extent: list[float],
 
 def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
              query_keys: list[str], train_keys: list[str], payload: list[str] | None = None,
-             exact: bool = True, cell_size: float | None = None, points_per_cell: float = 32.0) -> DataFrame:
+             exact: bool = True, cell_size: float | None = None, points_per_cell: float = 32.0,
+             by: list[str] | None = None) -> DataFrame:
     """Rows (query_keys..., rank, nb_<train_keys>..., nb_<payload>..., distance), k per query.
 
     Ranks follow (distance, train keys). ``exact=False`` settles a query at the first level that
-    gives it k candidates (their distances are still the true ones).
+    gives it k candidates (their distances are still the true ones). With ``by``, a query only
+    sees training rows with equal ``by`` values (a same-class search).
     """
     payload = payload or []
+    by = by or []
+    g = [f"g{i}" for i in range(len(by))]
     d = len(features)
     q = [f"q{i}" for i in range(d)]
     t = [f"t{i}" for i in range(d)]
     present = reduce(lambda a, b: a & b, [F.col(f).isNotNull() & ~F.isnan(F.col(f)) for f in features])
-    tr = train.filter(present).select(*[F.col(f).cast("double").alias(ti) for f, ti in zip(features, t)],
+    tr = train.filter(present).select(*[F.col(b).alias(gi) for b, gi in zip(by, g)],
+                                      *[F.col(f).cast("double").alias(ti) for f, ti in zip(features, t)],
                                       *[F.col(c).alias(f"nb_{c}") for c in train_keys + payload])
-    tr = store.publish_and_read(top_k_per_value(tr, t, [f"nb_{c}" for c in train_keys], k), "tmp/knn_train")
+    tr = store.publish_and_read(top_k_per_value(tr, g + t, [f"nb_{c}" for c in train_keys], k), "tmp/knn_train")
 
     box = tr.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo{i}") for i, c in enumerate(t)],
                  *[F.max(c).alias(f"hi{i}") for i, c in enumerate(t)]).first()
@@ -84,7 +89,8 @@ def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
     hi = [box[f"hi{i}"] if n else 0.0 for i in range(d)]
 
     active = store.publish_and_read(
-        queries.filter(present).select(*[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)]).distinct(),
+        queries.filter(present).select(*[F.col(b).alias(gi) for b, gi in zip(by, g)],
+                                       *[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)]).distinct(),
         "tmp/knn_queries")
     order = ["dist2"] + [f"nb_{c}" for c in train_keys]
     nb_cols = [c for c in tr.columns if c.startswith("nb_")]
@@ -98,24 +104,25 @@ def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
         # the 3**d block around the query covers the whole training box: nothing can be missed
         whole = reduce(lambda a, b: a & b, [(cell(qi) - 1 <= F.lit(math.floor(lo[i] / side)))
                                             & (cell(qi) + 1 >= F.lit(math.floor(hi[i] / side))) for i, qi in enumerate(q)])
-        probe = active.select(*q, F.explode(offsets).alias("o"))
-        probe = probe.select(*q, *[(cell(qi) + F.col("o")[i]).alias(f"c{i}") for i, qi in enumerate(q)])
+        probe = active.select(*g, *q, F.explode(offsets).alias("o"))
+        probe = probe.select(*g, *q, *[(cell(qi) + F.col("o")[i]).alias(f"c{i}") for i, qi in enumerate(q)])
         cells = tr.select("*", *[cell(ti).alias(f"c{i}") for i, ti in enumerate(t)])
-        cand = probe.join(cells, [f"c{i}" for i in range(d)]).select(*q, *nb_cols, dist2.alias("dist2"))
-        top = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*q).orderBy(*order))) \
+        cand = probe.join(cells, g + [f"c{i}" for i in range(d)]).select(*g, *q, *nb_cols, dist2.alias("dist2"))
+        top = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*g, *q).orderBy(*order))) \
                   .filter(F.col("rank") <= k)
         top = store.publish_and_read(top, "tmp/knn_level")
-        status = top.groupBy(*q).agg(F.count(F.lit(1)).alias("m"), F.max("dist2").alias("kth"))
-        status = active.join(status, q, "left")
+        status = top.groupBy(*g, *q).agg(F.count(F.lit(1)).alias("m"), F.max("dist2").alias("kth"))
+        status = active.join(status, g + q, "left")
         enough = F.coalesce(F.col("m") >= k, F.lit(False))
         settled = whole | (enough & (F.lit(not exact) | (F.col("kth") < F.lit(side * side))))
         status = store.publish_and_read(status.withColumn("settled", settled), "tmp/knn_status")
-        done.append(top.join(status.filter("settled").select(*q), q, "left_semi"))
-        active = store.publish_and_read(status.filter(~F.col("settled")).select(*q), "tmp/knn_queries")
+        done.append(top.join(status.filter("settled").select(*g, *q), g + q, "left_semi"))
+        active = store.publish_and_read(status.filter(~F.col("settled")).select(*g, *q), "tmp/knn_queries")
         if active.limit(1).count() == 0:
             break
         level += 1
     results = reduce(DataFrame.unionByName, done)
-    keyed = queries.filter(present).select(*query_keys, *[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)])
-    return keyed.join(results, q).select(*query_keys, F.col("rank").cast("int"), *nb_cols,
+    keyed = queries.filter(present).select(*query_keys, *[F.col(b).alias(gi) for b, gi in zip(by, g)],
+                                           *[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)])
+    return keyed.join(results, g + q).select(*query_keys, F.col("rank").cast("int"), *nb_cols,
                                          F.sqrt("dist2").alias("distance"))
