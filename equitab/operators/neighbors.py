@@ -22,6 +22,9 @@ from pyspark.sql.window import Window
 from equitab.sources import store
 
 
+TIE_DECIMALS = 12
+
+
 def _offsets(d: int) -> list[tuple[int, ...]]:
     return list(itertools.product(range(-1, 2), repeat=d))
 
@@ -92,7 +95,8 @@ def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
         queries.filter(present).select(*[F.col(b).alias(gi) for b, gi in zip(by, g)],
                                        *[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)]).distinct(),
         "tmp/knn_queries")
-    order = ["dist2"] + [f"nb_{c}" for c in train_keys]
+    # distances equal up to float noise (mirror-image points) tie, and ties go to the smaller key
+    order = [F.round("dist2", TIE_DECIMALS)] + [F.col(f"nb_{c}") for c in train_keys]
     nb_cols = [c for c in tr.columns if c.startswith("nb_")]
     dist2 = reduce(lambda a, b: a + b, [F.pow(F.col(qi) - F.col(ti), 2) for qi, ti in zip(q, t)])
     offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _offsets(d)])

@@ -2,9 +2,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from equitab.operators import catalog as C
-from equitab.operators.neighbors import knn_join
+from equitab.operators.neighbors import TIE_DECIMALS, knn_join
 from equitab.operators.prepare import CREDIT_FEATURES
 from equitab.plans import classifiers as K
+from equitab.plans.training import is_test_row
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches
 
@@ -37,7 +38,8 @@ def test_logistic_matches_newton_fit(spark):
 
 
 def test_trees_are_consistent_and_not_worse_than_baseline(spark):
-    root = sf_dir("0.01")
+    # 24,000 held-out rows: the 0.005 margin is about three standard errors of the accuracy
+    root = sf_dir("0.1")
     base = _accuracy(spark, root, K.classify_constant(spark, root))
     for job in (K.classify_tree, K.classify_forest):
         df = job(spark, root)
@@ -49,7 +51,7 @@ def test_trees_are_consistent_and_not_worse_than_baseline(spark):
 
 def _brute_knn(train_x, train_keys, q, k):
     d = np.sqrt(((train_x - q) ** 2).sum(1))
-    order = np.lexsort((train_keys, d))
+    order = np.lexsort((train_keys, np.round(d * d, TIE_DECIMALS)))
     return [(train_keys[i], d[i]) for i in order[:k]]
 
 
@@ -76,7 +78,7 @@ def test_knn_join_is_exact_with_ties_duplicates_and_outliers(spark):
 def test_knn_classifier_matches_brute_force(spark):
     root = sf_dir("0.01")
     law = C.prepared(spark, root, "LAW SCHOOL").select("row_id", *K.LAW_KNN_FEATURES, "target")
-    train, test = K.scaled_split(law, K.LAW_KNN_FEATURES, F.pmod("row_id", F.lit(5)) == 0)
+    train, test = K.scaled_split(law, K.LAW_KNN_FEATURES, is_test_row())
     tr, te = train.toPandas(), test.toPandas()
     x, keys = tr[K.LAW_KNN_FEATURES].to_numpy(float), tr.row_id.to_numpy()
     label = dict(zip(tr.row_id, tr.target))
@@ -93,7 +95,7 @@ def test_approx_neighbours_recall(spark):
     root = sf_dir("0.01")
     got = K.approx_nearest_neighbors(spark, root).toPandas()
     census = C.prepared(spark, root, "TRAVELTIME").select("SERIALNO", "SPORDER", *K.TRAVELTIME_NN_FEATURES)
-    held = (F.col("SPORDER") == 1) & F.col("SERIALNO").endswith("0")
+    held = is_test_row(F.concat_ws("/", "SERIALNO", F.col("SPORDER").cast("string")))
     train, test = K.scaled_split(census, K.TRAVELTIME_NN_FEATURES, held)
     tr, te = train.toPandas(), test.toPandas()
     x = tr[K.TRAVELTIME_NN_FEATURES].to_numpy(float)
@@ -106,7 +108,8 @@ def test_approx_neighbours_recall(spark):
         kth = np.sort(d)[4]
         mine = groups.get_group((r.SERIALNO, r.SPORDER)).sort_values("rank")
         assert list(mine["rank"]) == [1, 2, 3, 4, 5]
-        assert list(mine.distance) == sorted(mine.distance)
+        tied = list(np.round(mine.distance.to_numpy() ** 2, TIE_DECIMALS))
+        assert tied == sorted(tied)
         for a, b, dist in zip(mine.nb_SERIALNO, mine.nb_SPORDER, mine.distance):
             assert abs(d[index[(a, b)]] - dist) < 1e-9
             hits += dist <= kth + 1e-12
