@@ -25,6 +25,7 @@ from equitab.operators import catalog as C
 from equitab.operators import copula as CP
 from equitab.operators import features as FE
 from equitab.operators import models as M
+from equitab.operators import vae as VA
 from equitab.operators.fairness import (SliceDef, expected_slices, group_structs, long_metrics,
                                        scorer_name, slice_metrics)
 from equitab.operators.sampling import resolve_size, stratified_folds
@@ -38,7 +39,7 @@ LOG_COLUMNS = ["dataset", "experiment", "est_name", "candidate_id", "params", "f
 
 @dataclass(frozen=True)
 class Candidate:
-    generator: str                      # NONE, GC or CONST_GC
+    generator: str                      # NONE, GC, CONST_GC, TVAE or CONST_TVAE
     classifier: str                     # CONSTANT, LR, DT or RF
     gen_params: dict = field(default_factory=dict, hash=False, compare=False)
     clf_params: dict = field(default_factory=dict, hash=False, compare=False)
@@ -57,6 +58,9 @@ class Candidate:
 
 GENERATORS = {"NONE": [{}], "GC": [{"model__default_distribution": "norm"}],
               "CONST_GC": [{"model__default_distribution": "norm"}]}
+# the autoencoder generators and their constrained twins, trained for 2,000 or 20,000 epochs
+AUTOENCODERS = {"TVAE": [{"model__epochs": e} for e in (2000, 20000)],
+                "CONST_TVAE": [{"model__epochs": e} for e in (2000, 20000)]}
 CLASSIFIERS = {
     "CONSTANT": [{}],
     "LR": [{"penalty": p, "C": c} for p in ("l1", "l2") for c in (0.1, 1.0)],
@@ -119,24 +123,37 @@ def fit_classifier(cand: Candidate, train: DataFrame, features: list[str], seed:
 class GeneratorFit:
     """A generator fitted on one training fold: draws rows of the fold's schema on demand."""
 
-    def __init__(self, spark: SparkSession, ds: C.Dataset, train: DataFrame, kind: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, ds: C.Dataset, train: DataFrame, kind: str, columns: list[str],
+                 params: dict | None = None, seed: int = 42):
         self.spark, self.kind, self.columns = spark, kind, columns
         self.rules = [r for _, r in ds.rules]
         numerical = [c for c in columns if ds.role(c) == "numerical"]
         categorical = [c for c in columns if c not in numerical]
         real = train.select(*columns)
-        if kind == "CONST_GC":
-            real = real.filter(all_hold(self.rules, dtypes_of(real)))
-        self.model = CP.fit_copula(real, numerical, categorical) if kind != "NONE" else None
+        self.types = dtypes_of(real)
+        if kind.startswith("CONST_"):
+            real = real.filter(all_hold(self.rules, self.types))
+        self.model = self.vae = None
+        if kind in ("GC", "CONST_GC"):
+            self.model = CP.fit_copula(real, numerical, categorical)
+        elif kind in ("TVAE", "CONST_TVAE"):
+            epochs = (params or {}).get("model__epochs", 2000)
+            self.vae = VA.fit_vae(spark, real, numerical, categorical, epochs, seed)
+
+    def _candidates(self, n: int, seed: int, start: int = 0) -> DataFrame:
+        if self.vae is not None:
+            return VA.sample(self.spark, self.vae, n, seed, self.types, start=start, order=self.columns)
+        return CP.sample(self.spark, self.model, n, seed, start=start, order=self.columns)
 
     def draw(self, n: int, seed: int, name: str) -> DataFrame | None:
-        if self.model is None:
+        if self.model is None and self.vae is None:
             return None
-        if self.kind == "CONST_GC":
-            valid = all_hold(self.rules, dict(self.model.dtypes))
+        if self.kind.startswith("CONST_"):
+            valid = all_hold(self.rules, self.types)
             return CP.sample_valid(self.spark, self.model, n, valid, seed, order=self.columns,
-                                   publish=lambda df, tag: store.publish_and_read(df, f"{name}/{tag}"))
-        return store.publish_and_read(CP.sample(self.spark, self.model, n, seed, order=self.columns), name)
+                                   publish=lambda df, tag: store.publish_and_read(df, f"{name}/{tag}"),
+                                   draw=lambda want, start: self._candidates(want, seed, start))
+        return store.publish_and_read(self._candidates(n, seed), name)
 
 
 def unit_scores(spark: SparkSession, scorer: M.Scorer, enc: Encoder, evals: list[tuple[str, str, DataFrame]],
@@ -192,10 +209,11 @@ def run_search(spark: SparkSession, ds: C.Dataset, defs: list[SliceDef], grid: l
             todo = [(i, c) for i, c in members if (i, fold) not in done]
             if not todo:
                 continue
-            fit = GeneratorFit(spark, ds, train, gen, columns)
+            fit = GeneratorFit(spark, ds, train, gen, columns, members[0][1].gen_params, seed)
             n_train = train.count()
             n = resolve_size(n_rows, n_train)
-            tag = f"{name}/samples/{gen}-f{fold}-n{n}"
+            setting = "-".join(str(v) for v in members[0][1].gen_params.values())
+            tag = f"{name}/samples/{gen}{setting and '-' + setting}-f{fold}-n{n}"
             sample = fit.draw(n, seed + 1000 * fold, f"{tag}-fit")
             fit_rows = train.select(*columns) if sample is None else sample.select(*columns)
             evals = {s: fit.draw(n, seed + 1000 * fold + 7 + j, f"{tag}-eval-{s}") for j, s in enumerate(("train", "test"))}
@@ -275,15 +293,16 @@ def run_size_sweep(spark: SparkSession, ds: C.Dataset, defs: list[SliceDef], gri
                 cid = gi * len(tenths) + ti
                 if (cid, fold) in done:
                     continue
-                if cand.generator not in fits:
-                    fit = GeneratorFit(spark, ds, train, cand.generator, columns)
+                setting = (cand.generator, json.dumps(cand.gen_params, sort_keys=True))
+                if setting not in fits:
+                    fit = GeneratorFit(spark, ds, train, cand.generator, columns, cand.gen_params, seed)
                     n_train = train.count()
                     n_max = max(tenths) * n_train // 10
-                    tag = f"{name}/samples/{cand.generator}-f{fold}-n{n_max}"
-                    fits[cand.generator] = (n_train, fit.draw(n_max, seed + 1000 * fold, f"{tag}-fit"),
+                    tag = f"{name}/samples/{cand.generator}-g{gi}-f{fold}-n{n_max}"
+                    fits[setting] = (n_train, fit.draw(n_max, seed + 1000 * fold, f"{tag}-fit"),
                                             {s: fit.draw(n_max, seed + 1000 * fold + 7 + j, f"{tag}-eval-{s}")
                                              for j, s in enumerate(("train", "test"))})
-                n_train, sample, evals = fits[cand.generator]
+                n_train, sample, evals = fits[setting]
 
                 def unit(cid=cid, cand=cand, t=t, fold=fold, train=train, test=test, sample=sample, evals=evals,
                          n_train=n_train):
