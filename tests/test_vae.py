@@ -62,3 +62,10 @@ def test_constrained_autoencoder_rows_keep_every_rule(spark):
     assert rows.count() == 300
     assert rows.filter(~all_hold([r for _, r in ds.rules], fit.types)).count() == 0
     assert sorted(r.synth_id for r in rows.select("synth_id").collect()) == list(range(300))
+
+
+def test_epoch_counts_must_be_positive(spark):
+    import pytest
+    df = spark.createDataFrame([(1.0, "u")], "a double, c string")
+    with pytest.raises(ValueError):
+        V.fit_vae(spark, df, ["a"], ["c"], epochs=10, local=0)
