@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from equitab.operators import vae as V
@@ -65,7 +66,6 @@ def test_constrained_autoencoder_rows_keep_every_rule(spark):
 
 
 def test_epoch_counts_must_be_positive(spark):
-    import pytest
     df = spark.createDataFrame([(1.0, "u")], "a double, c string")
     with pytest.raises(ValueError):
         V.fit_vae(spark, df, ["a"], ["c"], epochs=10, local=0)
