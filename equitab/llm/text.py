@@ -33,7 +33,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D  # odd, so it has an inverse modulo 2**64
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -99,7 +99,7 @@ class Bite:
 
     @cached_property
     def byte_hash(self) -> RangeHash:
-        return RangeHash(_BYTE_VALUE[self.data])
+        return RangeHash(BYTE_VALUE[self.data])
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
