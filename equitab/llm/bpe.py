@@ -13,6 +13,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitab.llm.text import bites, spread
-from equitab.llm.word_values import WordValues
+from equitab.llm.word_values import kept_values
 from equitab.sources.tables import read_table
 
 NO_RANK = np.int32(np.iinfo(np.int32).max)
@@ -128,6 +129,11 @@ class BytePairCodec:
         return self._token_bytes[spread(self._token_start[ids], self._token_length[ids])][:-1].tobytes()
 
 
+@lru_cache(1)
+def codec_of(vocabulary_json: str) -> BytePairCodec:
+    return BytePairCodec(vocabulary_json)
+
+
 def bpe_round_trip(documents: DataFrame, vocabulary_json: str) -> DataFrame:
     """Encode every text and decode the ids again.
 
@@ -138,8 +144,8 @@ def bpe_round_trip(documents: DataFrame, vocabulary_json: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(shared.value)
-        values = WordValues(codec.encode_words)
+        codec = codec_of(shared.value)
+        values = kept_values("bpe", shared.value, lambda: codec.encode_words)
         for batch in batches:
             for bite in bites(batch.column(1)):
                 ids, counts = values.of(bite)

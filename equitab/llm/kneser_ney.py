@@ -1,0 +1,84 @@
+"""Interpolated modified Kneser-Ney over the letters of words, in sorted arrays.
+
+A word is its UTF-8 bytes in lower case, mapped to 62 symbols, between a start and an end mark.
+An n-gram of four symbols is a 24-bit number, so a model has at most 2**24 of them, however large
+the corpus is.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from equitab.llm.text import spread
+
+ORDER, BITS = 4, 6
+START, END, N_SYMBOLS = 0, 1, 64
+
+# Letters have symbols of their own; digits, other ASCII signs and the bytes of other scripts share some.
+SYMBOL = np.zeros(256, np.int64)
+SYMBOL[:] = 29 + np.arange(256) % 19
+SYMBOL[0x80:] = 48 + np.arange(128) % 16
+SYMBOL[0x61:0x7B] = SYMBOL[0x41:0x5B] = 2 + np.arange(26)
+SYMBOL[0x30:0x3A] = 28
+
+
+def word_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends in each letter and in the end mark of words, and their number per word."""
+    lengths = ends - starts
+    total = lengths + ORDER  # start marks before, one end mark after
+    symbols = np.full(total.sum(), START)
+    first = np.cumsum(total) - total
+    symbols[spread(first + ORDER - 1, lengths)] = SYMBOL[data[spread(starts, lengths)]]
+    symbols[first + total - 1] = END
+    grams = np.zeros(len(symbols), np.int64)
+    for back in range(ORDER):
+        grams[ORDER - 1:] |= symbols[ORDER - 1 - back:len(symbols) - back] << BITS * back
+    return grams[spread(first + ORDER - 1, lengths + 1)], lengths + 1
+
+
+class KneserNey:
+    """Probabilities of seen n-grams of every order and back-off weights of their contexts."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order].astype(np.float64)
+        self._seen: list[tuple[np.ndarray, np.ndarray]] = []
+        self._contexts: list[tuple[np.ndarray, np.ndarray]] = []
+        levels = []
+        adjusted = counts
+        for size in range(ORDER, 0, -1):
+            levels.append((size, grams, adjusted))
+            if size > 1:
+                shorter, of = np.unique(grams & ((1 << BITS * (size - 1)) - 1), return_inverse=True)
+                counts = np.bincount(of, weights=counts)
+                # A gram at the start of a word has one left neighbour only, so its own count stays.
+                at_start = shorter >> BITS * (size - 2) == START
+                adjusted = np.where(at_start, counts, np.bincount(of))
+                grams = shorter
+        for size, grams, adjusted in reversed(levels):
+            self._add(size, grams, adjusted)
+
+    def _add(self, size: int, grams: np.ndarray, adjusted: np.ndarray) -> None:
+        ones, twos, threes, fours = (max(1, (adjusted == n).sum()) for n in (1, 2, 3, 4))
+        y = ones / (ones + 2 * twos)
+        discounts = np.clip([0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes], 0, [0, 0.95, 1.9, 2.85])
+        less = discounts[np.minimum(adjusted, 3).astype(np.int64)]
+        contexts, of = np.unique(grams >> BITS, return_inverse=True)
+        total, left = np.bincount(of, weights=adjusted), np.bincount(of, weights=less)
+        lower = self._probabilities(grams, size - 1)
+        self._contexts.append((contexts, left / total))
+        self._seen.append((grams, (adjusted - less) / total[of] + (left / total)[of] * lower))
+
+    def _probabilities(self, grams: np.ndarray, size: int) -> np.ndarray:
+        found = np.full(len(grams), 1 / N_SYMBOLS)
+        for k in range(1, size + 1):
+            own = grams & ((1 << BITS * k) - 1)
+            for (keys, values), wanted, seen in ((self._contexts[k - 1], own >> BITS, False), (self._seen[k - 1], own, True)):
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                hit = keys[at] == wanted
+                found = np.where(hit, values[at], found) if seen else np.where(hit, values[at] * found, found)
+        return found
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Surprise of each n-gram's last symbol after the others, in bits."""
+        return -np.log2(self._probabilities(grams, ORDER))

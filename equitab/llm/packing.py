@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from equitab.llm.bpe import vocabulary_text
 from equitab.llm.text import bites
-from equitab.llm.word_values import WordFunction, WordValues
+from equitab.llm.word_values import WordFunction, WordValues, kept_values
 from equitab.sources.store import work_root
 from equitab.sources.tables import read_table
 
@@ -77,9 +77,9 @@ def library_encoder(vocabulary_json: str) -> WordFunction:
     return encode
 
 
-def write_packed(documents: DataFrame, path: str, encoder: Callable[[], WordFunction], end_id: int,
+def write_packed(documents: DataFrame, path: str, values: Callable[[], WordValues], end_id: int,
                  bits: int) -> None:
-    """Encode every text, add ``end_id`` to each document and write the packed corpus to ``path``.
+    """Encode every text with the ids that ``values`` gives its words, add ``end_id`` to each document and write the packed corpus to ``path``.
 
     A null or empty text holds the end id alone. Repeated keys keep all their rows; null keys come
     first. Other columns are ignored. An empty table gives a corpus without blocks.
@@ -88,10 +88,10 @@ def write_packed(documents: DataFrame, path: str, encoder: Callable[[], WordFunc
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, block, values = TaskContext.get().partitionId(), 0, WordValues(encoder())
+        part, block, words = TaskContext.get().partitionId(), 0, values()
         for batch in batches:
             for bite in bites(batch.column(1)):
-                ids, counts = values.of(bite)
+                ids, counts = words.of(bite)
                 ends = np.cumsum(counts + 1)
                 filled = np.full(ends[-1], end_id, np.int32)
                 inner = np.ones(len(filled), bool)
@@ -150,5 +150,6 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(vocabulary)
     path = f"{work_root(spark)}/packed_documents/{uuid.uuid4().hex}"
     largest = Tokenizer.from_str(vocabulary).get_vocab_size(with_added_tokens=True) - 1
-    write_packed(read_table(spark, root, "documents"), path, lambda: library_encoder(shared.value), 2, bits_for(largest))
+    write_packed(read_table(spark, root, "documents"), path,
+                 lambda: kept_values("library", shared.value, lambda: library_encoder(shared.value)), 2, bits_for(largest))
     return packed_digests(read_packed(spark, path))

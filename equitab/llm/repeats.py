@@ -194,3 +194,12 @@ def ranges_of(found: pa.Array, rows: slice, *fields: str) -> tuple[np.ndarray, .
     items = pc.list_flatten(part)
     return np.repeat(np.arange(len(part)), counts), *(
         pc.struct_field(items, f).to_numpy(zero_copy_only=False).astype(np.int64) for f in fields)
+
+
+def join_found(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """All documents with their ``found`` array, or null.
+
+    Reading the keyed documents by the same filter as before lets Spark use their shuffle twice.
+    """
+    unkeyed = documents.where("doc_id is null").withColumn("found", F.lit(None).cast(found.schema["found"].dataType))
+    return documents.where("doc_id is not null").join(found, "doc_id", "left").union(unkeyed)

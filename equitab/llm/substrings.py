@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitab.llm.repeats import (REPEATED, RUN_SCHEMA, Sequence, combine_rows, find_runs, per_document,
-                                 ranges_of, settle)
+from equitab.llm.repeats import (REPEATED, RUN_SCHEMA, Sequence, combine_rows, find_runs, join_found,
+                                 per_document, ranges_of, settle)
 from equitab.llm.text import Bite, RangeHash, bites, covered, group_starts, spread
 from equitab.sources.tables import read_table
 
@@ -110,8 +110,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, gram: i
                                       names=["doc_id", "text", "rest", "repeats"])
 
     others = [c for c in documents.columns if c not in ("doc_id", "text", "repeats")]
-    rest = F.struct(F.lit(True).alias("row"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(others)))
-    joined = documents.select("doc_id", "text", rest.alias("rest")).join(found, "doc_id", "left")
+    plain = documents.select("doc_id", "text", *(F.col(c).alias(f"c{i}") for i, c in enumerate(others)))
+    rest = F.struct(F.lit(True).alias("row"), *(f"c{i}" for i in range(len(others))))
+    joined = join_found(plain, found).select("doc_id", "text", rest.alias("rest"), "found")
     kinds = joined.schema["rest"].dataType.simpleString()
     result = joined.mapInArrow(cut, f"doc_id long, text string, rest {kinds}, repeats struct<n_words:long,n_removed:long,"
                                     "factors:array<struct<start:long,length:long,source_doc:long,source_start:long>>>")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitab.llm.repeats import (FOUND_SCHEMA, REPEATED, RUN_SCHEMA, UNSETTLED, WIDE, combine_rows, find_runs,
+from equitab.llm.repeats import (FOUND_SCHEMA, REPEATED, RUN_SCHEMA, UNSETTLED, WIDE, combine_rows, find_runs, join_found,
                                  per_document, ranges_of, record_batch)
 from equitab.llm.text import BYTE_VALUE, Bite, bites, covered, group_starts, spread
 from equitab.sources.tables import read_table
@@ -219,7 +219,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = WIDTH, gram: int
                                        pa.array([kept[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
                                       names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return texts.join(found, "doc_id", "left").mapInArrow(
+    return join_found(texts, found).mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 

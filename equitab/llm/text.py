@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BITE_BYTES = 1 << 20
+BITE_DOCS = 1 << 10
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -110,7 +111,7 @@ class Bite:
 
 
 def bites(column: pa.Array, limit: int = BITE_BYTES) -> Iterator[Bite]:
-    """Whole documents in groups of about ``limit`` bytes; a null text is an empty one."""
+    """Whole documents in groups of about ``limit`` bytes and at most BITE_DOCS texts; a null text is an empty one."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     if not len(column):
         return
@@ -118,7 +119,7 @@ def bites(column: pa.Array, limit: int = BITE_BYTES) -> Iterator[Bite]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        end = min(row + BITE_DOCS, max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1))
         yield Bite(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from equitab.llm.text import RangeHash, bites, mix
-from equitab.llm.word_values import WordValues
+from equitab.llm.word_values import kept_values
 from equitab.sources.tables import read_table
 
 WORD_START = "▁"
@@ -124,7 +124,7 @@ def count_tokens(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(scores)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(UnigramCounter(shared.value).count_words)
+        values = kept_values("unigram", shared.value, lambda: UnigramCounter(shared.value).count_words)
         for batch in batches:
             for bite in bites(batch.column(1)):
                 tokens, words = values.of(bite)

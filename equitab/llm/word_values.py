@@ -12,9 +12,18 @@ import numpy as np
 
 from equitab.llm.text import Bite, spread
 
+_kept: dict[str, tuple[object, WordValues]] = {}
+
 WordFunction = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
+def kept_values(kind: str, vocabulary: object, function: Callable[[], WordFunction]) -> WordValues:
+    """The values of this Python worker, which serves many tasks and so learns each word once."""
+    if kind not in _kept or _kept[kind][0] != vocabulary:
+        _kept[kind] = vocabulary, WordValues(function())
+    return _kept[kind][1]
+
+
 class WordValues:
     """Sorted word hashes with a run of integers for each word.
 
