@@ -134,10 +134,10 @@ def codec_of(vocabulary_json: str) -> BytePairCodec:
     return BytePairCodec(vocabulary_json)
 
 
-def bpe_round_trip(documents: DataFrame, vocabulary_json: str) -> DataFrame:
-    """Encode every text and decode the ids again.
+def bpe_round_trip(documents: DataFrame, vocabulary_json: str, decode: bool = True) -> DataFrame:
+    """Encode every text and, if asked to, decode the ids again.
 
-    Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded``. A null or
+    Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded``, else null. A null or
     empty text has no ids and decodes to an empty text; repeated rows each give a row; other
     columns are ignored.
     """
@@ -153,7 +153,7 @@ def bpe_round_trip(documents: DataFrame, vocabulary_json: str) -> DataFrame:
                 parts = [ids[a:b] for a, b in zip([0, *ends], ends)]
                 yield pa.record_batch([batch.column(0).slice(bite.first_row, bite.n_docs),
                                        pa.array([p.astype("<u4").tobytes() for p in parts], pa.binary()),
-                                       pa.array([codec.decode(p).decode() for p in parts], pa.string())],
+                                       pa.array([codec.decode(p).decode() if decode else None for p in parts], pa.string())],
                                       names=["doc_id", "ids", "decoded"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")

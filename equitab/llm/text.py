@@ -9,7 +9,7 @@ bytes in UTF-8, so words can be found in the encoded text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -74,6 +74,7 @@ class Bite:
     first_row: int
     data: np.ndarray
     offsets: np.ndarray
+    breaks: np.ndarray = field(default_factory=lambda: IS_SPACE)
 
     @property
     def n_docs(self) -> int:
@@ -84,7 +85,7 @@ class Bite:
         """Start and end byte of every word."""
         if not len(self.data):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        solid = ~IS_SPACE[self.data]
+        solid = ~self.breaks[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         starts = solid.copy()
@@ -110,8 +111,11 @@ class Bite:
         return self.data[start:end].tobytes().decode("utf-8", "replace")
 
 
-def bites(column: pa.Array, limit: int = BITE_BYTES) -> Iterator[Bite]:
-    """Whole documents in groups of about ``limit`` bytes and at most BITE_DOCS texts; a null text is an empty one."""
+def bites(column: pa.Array, limit: int = BITE_BYTES, breaks: np.ndarray = IS_SPACE) -> Iterator[Bite]:
+    """Whole documents in groups of about ``limit`` bytes and at most BITE_DOCS texts; a null text is an empty one.
+
+    ``breaks`` tells for each byte whether it separates words.
+    """
     column = pc.fill_null(column, "").cast(pa.large_string())
     if not len(column):
         return
@@ -120,7 +124,7 @@ def bites(column: pa.Array, limit: int = BITE_BYTES) -> Iterator[Bite]:
     row = 0
     while row < len(column):
         end = min(row + BITE_DOCS, max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1))
-        yield Bite(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        yield Bite(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], breaks)
         row = end
 
 
