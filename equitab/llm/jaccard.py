@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitab.llm.components import components
@@ -39,7 +39,7 @@ PAIRS_PER_TASK_KEY = 500
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
-POSTING = "token long, size int, doc_id long, level int, asks int, twin long"
+POSTING = "token long, size int, doc_id long, level int, asks int, twin long, twin_size int"
 
 
 def shingle_sets(bite: Bite, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +137,8 @@ def _postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], per
                     "token": np.concatenate([token.astype(np.int64), -1 - (mix(own.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)]),
                     "size": np.concatenate([sizes[doc], sizes]), "doc_id": np.concatenate([own[doc], own]),
                     "level": np.concatenate([level, np.zeros(len(own), np.int64)]),
-                    "asks": np.concatenate([asks[doc], asks]), "twin": np.concatenate([own[doc], twin])}, POSTING)
+                    "asks": np.concatenate([asks[doc], asks]), "twin": np.concatenate([own[doc], twin]),
+                    "twin_size": np.concatenate([sizes[doc], sizes])}, POSTING)
 
     return documents.mapInArrow(emit, POSTING)
 
@@ -169,7 +170,7 @@ def _meet(percent: int):
                 token, size = int(out["token"][i]), int(out["size"][i])
                 if hub[0] != token or size * percent > hub[1] * 100:
                     hub = token, size, int(out["doc_id"][i])
-                out["twin"][i] = hub[2]
+                out["twin"][i], out["twin_size"][i] = hub[2], hub[1]
             yield record_batch(out, POSTING)
             held, held_fits = {n: x[n][ready:] for n in names}, bool(fits[-2])
 
@@ -195,7 +196,7 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT) -
     dealt = pairs.join(keys, "a").select("a", "b", F.pmod(F.xxhash64("b"), "keys").alias("salt"))
     visits = dealt.select("a", "salt", F.col("b").alias("doc_id"), F.lit(1).alias("rank")).union(
         dealt.select("a", "salt", F.col("a").alias("doc_id"), F.lit(0).alias("rank")).distinct())
-    rows = (visits.join(packed.dropDuplicates(["doc_id"]), "doc_id").select("a", "salt", "rank", "doc_id", "bytes", "packed")
+    rows = (visits.join(packed, "doc_id").select("a", "salt", "rank", "doc_id", "bytes", "packed")
             .repartition("a", "salt").sortWithinPartitions("a", "salt", "rank"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +223,17 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT) -
     return rows.mapInArrow(verify, "a long, b long")
 
 
+def _fewest_shared(size: Column, other: Column, asked: Column | int, percent: int) -> Column:
+    """How many prefix tokens two similar sets share at least.
+
+    Of the prefix that ends first in the common order, every token that both sets hold is in both
+    prefixes. So the tokens that the prefixes do not share must all be found after its end.
+    """
+    needed = F.ceil((size + other) * percent / (100 + percent))
+    behind = F.ceil(F.greatest(size, other) * percent / 100)
+    return F.greatest(F.lit(asked) if isinstance(asked, int) else asked, needed - behind + asked)
+
+
 def _open_pairs(postings: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different components that share as many prefix tokens as they must."""
     rows = postings.join(grouped.withColumnsRenamed({"node": "doc_id", "component": "group"}), "doc_id", "left").select(
@@ -237,7 +249,8 @@ def _open_pairs(postings: DataFrame, grouped: DataFrame, percent: int) -> DataFr
     asked = F.least("l.asks", "r.asks")
     return (pairs.where(F.greatest("l.level", "r.level") <= asked)
             .groupBy(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.first(asked).alias("asked")).where("shared >= asked").select("a", "b"))
+            .agg(F.count("*").alias("shared"), F.first(_fewest_shared(F.col("l.size"), F.col("r.size"), asked, percent)).alias("least"))
+            .where("shared >= least").select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -252,8 +265,10 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     postings = _postings(texts, frequent_shingles(texts), percent)
     rows = durable(postings.repartition("token").sortWithinPartitions("token", "size", "doc_id").mapInArrow(_meet(percent), POSTING))
     sets, shared = rows.where("level = 0"), rows.where("level > 0")
-    packed = durable(_packed_texts(texts.join(shared.select("doc_id").distinct(), "doc_id")))
-    first = shared.where("twin <> doc_id").select(F.col("twin").alias("a"), F.col("doc_id").alias("b")).distinct()
+    packed = durable(_packed_texts(texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
+    first = (shared.where("twin <> doc_id and level = 1").groupBy(F.col("twin").alias("a"), F.col("doc_id").alias("b"))
+             .agg(F.count("*").alias("shared"), F.first(_fewest_shared(F.col("size"), F.col("twin_size"), 1, percent)).alias("least"))
+             .where("shared >= least").select("a", "b"))
     links = durable(similar_pairs(first, packed, percent))
     others = similar_pairs(_open_pairs(shared, components(links), percent), packed, percent)
     grouped = components(links.union(others).union(sets.where("twin <> doc_id").select("twin", "doc_id")))
