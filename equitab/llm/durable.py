@@ -17,4 +17,7 @@ def durable(df: DataFrame) -> DataFrame:
         if not folder:
             raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(folder)
+    # Earlier steps may have ended without any file being freed: Spark drops the shuffle files of
+    # frames that are gone when the driver's memory is collected, which a long job may never need.
+    context._jvm.System.gc()
     return df.checkpoint(eager=True)
