@@ -11,8 +11,6 @@ row, however often drawn, concentrates work in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +87,3 @@ def smote(spark: SparkSession, df: DataFrame, label: str, numerical: list[str],
             out.append(F.coalesce(F.col(f"mode_{c}"), F.col(f"`{c}`").cast("string")).cast(dtypes[c]).alias(c))
     sources = [F.col(key).alias("source_id"), F.col(f"nb_{key}").alias("neighbour_id")] if with_sources else []
     return rows.select("synth_id", F.col(label), *out, *sources)
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, dfs)

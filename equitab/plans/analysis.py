@@ -60,11 +60,15 @@ def fold_distribution(spark: SparkSession, root: str) -> DataFrame:
     return RS.fold_distribution(tidy, best)
 
 
+# Of the datasets with two sensitive attributes.
+PRIMARY_ATTRIBUTES = {"TRAVELTIME": "RAC1P", "LAW SCHOOL": "race"}
+
+
 def primary_attributes(spark: SparkSession, root: str) -> DataFrame:
-    """The first declared sensitive attribute of each dataset."""
+    """The sensitive attribute that stands for each dataset in reports."""
     first = {}
     for g in load_group_specs(spark, root):
-        first.setdefault(g.dataset, g.attribute)
+        first.setdefault(g.dataset, PRIMARY_ATTRIBUTES.get(g.dataset, g.attribute))
     return spark.createDataFrame(list(first.items()), "dataset string, primary_attribute string")
 
 
@@ -230,7 +234,8 @@ group by q.dataset, q.generator, q.constrained, q.classifier, q.attribute, q.grp
 
 RESULTS_TABLE_SQL = f"""
 with b as ({BEST_RESULTS_SQL}),
-p as (select dataset, first(attribute) as primary_attribute from group_specs group by dataset)
+p as (select dataset, case dataset when 'TRAVELTIME' then 'RAC1P' when 'LAW SCHOOL' then 'race' else min(attribute) end
+             as primary_attribute from group_specs group by dataset)
 select b.dataset, generator, constrained, classifier, metric,
        case when attribute = 'overall' then 'ovr' else grp end as "column", mean as value
 from b join p on b.dataset = p.dataset where attribute = 'overall' or attribute = primary_attribute

@@ -42,7 +42,7 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
 def publish_and_read(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a new version and return a scan of it, which also cuts the lineage."""
     path = publish(df, name, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # an empty partitioned table has no files to infer from
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -62,10 +62,3 @@ def latest_version(spark: SparkSession, name: str) -> str | None:
         if p.getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             done.append(p.toString())
     return max(done, key=lambda s: s.rsplit("/v=", 1)[1]) if done else None
-
-
-def read_latest(spark: SparkSession, name: str) -> DataFrame:
-    path = latest_version(spark, name)
-    if path is None:
-        raise FileNotFoundError(f"no finished version of {name}")
-    return spark.read.parquet(path)

@@ -83,7 +83,7 @@ def test_knn_classifier_matches_brute_force(spark):
     x, keys = tr[K.LAW_KNN_FEATURES].to_numpy(float), tr.row_id.to_numpy()
     label = dict(zip(tr.row_id, tr.target))
     got = {r.row_id: r for r in K.classify_knn(spark, root).collect()}
-    assert len(got) == len(te)
+    assert len(got) == len(te) and all(k % 5 == 0 for k in got)
     for _, r in te.iterrows():
         nbs = _brute_knn(x, keys, r[K.LAW_KNN_FEATURES].to_numpy(float), 5)
         share = np.mean([label[k] == 1 for k, _ in nbs])
@@ -95,7 +95,8 @@ def test_approx_neighbours_recall(spark):
     root = sf_dir("0.01")
     got = K.approx_nearest_neighbors(spark, root).toPandas()
     census = C.prepared(spark, root, "TRAVELTIME").select("SERIALNO", "SPORDER", *K.TRAVELTIME_NN_FEATURES)
-    held = is_test_row(F.concat_ws("/", "SERIALNO", F.col("SPORDER").cast("string")))
+    held = K.is_census_test_row()
+    assert (got.SPORDER == 1).all() and got.SERIALNO.str.endswith("0").all()
     train, test = K.scaled_split(census, K.TRAVELTIME_NN_FEATURES, held)
     tr, te = train.toPandas(), test.toPandas()
     x = tr[K.TRAVELTIME_NN_FEATURES].to_numpy(float)
@@ -110,7 +111,7 @@ def test_approx_neighbours_recall(spark):
         assert list(mine["rank"]) == [1, 2, 3, 4, 5]
         tied = list(np.round(mine.distance.to_numpy() ** 2, TIE_DECIMALS))
         assert tied == sorted(tied)
-        for a, b, dist in zip(mine.nb_SERIALNO, mine.nb_SPORDER, mine.distance):
+        for a, b, dist in zip(mine.nb_serialno, mine.nb_sporder, mine.distance):
             assert abs(d[index[(a, b)]] - dist) < 1e-9
             hits += dist <= kth + 1e-12
     assert hits >= 0.9 * 5 * len(te)
