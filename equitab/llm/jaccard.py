@@ -7,8 +7,9 @@ estimated frequency of its tokens, and a pair must share as many prefix tokens a
 demanding of its two documents asks for.
 
 A large group of near copies would still give a candidate for each pair of its members. So documents
-that share a prefix token are first compared with one of them only; the components of the links
-found this way are then known, and only pairs from different components remain to be compared.
+that share a prefix token are first compared with one of them only, the one with the fewest rare
+tokens: edits make new tokens, so it is closest to what the others were copied from. The components
+of the links found this way are then known, and only pairs from different components remain.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equitab.llm.components import components
@@ -39,7 +40,7 @@ PAIRS_PER_TASK_KEY = 500
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
-POSTING = "token long, size int, doc_id long, level int, asks int, twin long, twin_size int"
+POSTING = "token long, size int, doc_id long, level int, asks int, rare int, twin long, twin_size int"
 
 
 def shingle_sets(bite: Bite, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def prefixes(tokens: np.ndarray, offsets: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
-    """Token, document, level and the number of matches asked for, of each document's prefix.
+    """Token, document and level of each prefix entry; matches asked for and rare tokens of each document.
 
     The level says from which number of matches on a token belongs to the prefix.
     """
@@ -110,7 +111,7 @@ def prefixes(tokens: np.ndarray, offsets: np.ndarray, frequent: tuple[np.ndarray
         better = cost < cheapest
         asks, cheapest = np.where(better, step, asks), np.minimum(cost, cheapest)
     inside = rank < (base + asks)[doc]
-    return tokens[inside], doc[inside], np.maximum(1, rank - base[doc] + 1)[inside], asks
+    return tokens[inside], doc[inside], np.maximum(1, rank - base[doc] + 1)[inside], asks, np.bincount(doc[count == 0], minlength=len(sizes))
 
 
 def _postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
@@ -130,31 +131,58 @@ def _postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], per
                 sums = [np.concatenate([[0], np.cumsum(mix(tokens ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (0, 1 << 60)]
                 marks = zip(*((s[offsets[1:]] - s[offsets[:-1]]).tolist() for s in sums))
                 twin = np.array([seen.setdefault(mark, i) if n else i for mark, i, n in zip(marks, own.tolist(), sizes.tolist())], np.int64)
-                token, doc, level, asks = prefixes(tokens, offsets, shared.value, percent)
+                token, doc, level, asks, rare = prefixes(tokens, offsets, shared.value, percent)
                 use = (twin == own)[doc]
                 token, doc, level = token[use], doc[use], level[use]
                 yield record_batch({
                     "token": np.concatenate([token.astype(np.int64), -1 - (mix(own.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)]),
                     "size": np.concatenate([sizes[doc], sizes]), "doc_id": np.concatenate([own[doc], own]),
                     "level": np.concatenate([level, np.zeros(len(own), np.int64)]),
-                    "asks": np.concatenate([asks[doc], asks]), "twin": np.concatenate([own[doc], twin]),
+                    "asks": np.concatenate([asks[doc], asks]), "rare": np.concatenate([rare[doc], rare]), "twin": np.concatenate([own[doc], twin]),
                     "twin_size": np.concatenate([sizes[doc], sizes])}, POSTING)
 
     return documents.mapInArrow(emit, POSTING)
 
 
+def _size_windows(token: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """First rows of the windows of one token and fitting sizes, for rows sorted by token and size."""
+    starts = np.flatnonzero(group_starts(token))
+    ends, more = np.append(starts[1:], len(token)), []
+    wide = size[ends - 1] * percent > size[starts] * 100
+    for start, end in zip(starts[wide].tolist(), ends[wide].tolist()):
+        while size[end - 1] * percent > size[start] * 100:
+            start += int(np.searchsorted(size[start:end], size[start] * 100 // percent, "right"))
+            more.append(start)
+    return np.sort(np.concatenate([starts, np.array(more, np.int64)]))
+
+
+def _name_hubs(rows: dict[str, np.ndarray], before: tuple[int, int, int], percent: int) -> tuple[int, int, int]:
+    """Set the ``twin`` of rows to the hub of their window, and that of a hub to the hub before it.
+
+    A hub is given as token, size and document. Returns the last one.
+    """
+    first = _size_windows(rows["token"], rows["size"], percent)
+    window = np.repeat(np.arange(len(first)), np.diff(first, append=len(rows["token"])))
+    hub = np.lexsort((rows["doc_id"], rows["rare"], window))[first]
+    token, size, doc = (np.append(old, rows[name][hub]) for old, name in zip(before, ("token", "size", "doc_id")))
+    rows["twin"], rows["twin_size"] = doc[1:][window], size[1:][window]
+    fits = (token[1:] == token[:-1]) & (np.maximum(size[1:], size[:-1]) * percent <= np.minimum(size[1:], size[:-1]) * 100)
+    rows["twin"][hub[fits]], rows["twin_size"][hub[fits]] = doc[:-1][fits], size[:-1][fits]
+    return int(token[-1]), int(size[-1]), int(doc[-1])
+
+
 def _meet(percent: int):
     """Keep postings whose token is shared by a set of fitting size, and name one document to compare with.
 
     Rows come in order of token, size and document. Sizes fit best between neighbours, so a row is
-    kept if it fits the one before or after. The document to compare with (``twin``) is the smallest
-    set of the token that fits and is itself compared with none.
+    kept if it fits the one before or after. The document to compare with (``twin``) is the one with
+    the fewest rare tokens among those of the token and of a fitting size.
     """
     names = [f.split()[0] for f in POSTING.split(", ")]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_fits = {n: np.zeros(0, np.int64) for n in names}, False  # the last row waits for its right neighbour
-        hub = None, 0, 0
+        hub = -1, 0, 0
         for batch in chain(batches, [None]):
             x = held if batch is None else {
                 n: np.concatenate([held[n], batch.column(i).to_numpy().astype(np.int64)]) for i, n in enumerate(names)}
@@ -166,11 +194,10 @@ def _meet(percent: int):
             ready = len(x["token"]) - (batch is not None)
             keep = np.flatnonzero((fits[:-1] | fits[1:])[:ready] | (x["level"][:ready] == 0))
             out = {n: x[n][keep] for n in names}
-            for i in np.flatnonzero(out["level"] > 0).tolist():
-                token, size = int(out["token"][i]), int(out["size"][i])
-                if hub[0] != token or size * percent > hub[1] * 100:
-                    hub = token, size, int(out["doc_id"][i])
-                out["twin"][i], out["twin_size"][i] = hub[2], hub[1]
+            yield record_batch({n: v[out["level"] == 0] for n, v in out.items()}, POSTING)
+            out = {n: v[out["level"] > 0] for n, v in out.items()}
+            if len(out["token"]):
+                hub = _name_hubs(out, hub, percent)
             yield record_batch(out, POSTING)
             held, held_fits = {n: x[n][ready:] for n in names}, bool(fits[-2])
 
@@ -237,7 +264,8 @@ def _fewest_shared(size: Column, other: Column, asked: Column | int, percent: in
 def _open_pairs(postings: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different components that share as many prefix tokens as they must."""
     rows = postings.join(grouped.withColumnsRenamed({"node": "doc_id", "component": "group"}), "doc_id", "left").select(
-        "token", "doc_id", "size", "level", "asks", F.coalesce("group", "doc_id").alias("group"))
+        "token", "doc_id", "size", "level", "asks", F.coalesce("group", "doc_id").alias("group"),
+        F.count("*").over(Window.partitionBy("doc_id")).alias("entries"))
     # Rows of a token's largest component meet only rows of the others, never each other.
     main = (rows.groupBy("token", "group").count().groupBy("token")
             .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
@@ -247,9 +275,10 @@ def _open_pairs(postings: DataFrame, grouped: DataFrame, percent: int) -> DataFr
                       & ((F.col("r.group") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id")))
                       & (F.col("l.size") * percent <= F.col("r.size") * 100) & (F.col("r.size") * percent <= F.col("l.size") * 100))
     asked = F.least("l.asks", "r.asks")
-    return (pairs.where(F.greatest("l.level", "r.level") <= asked)
+    least = _fewest_shared(F.col("l.size"), F.col("r.size"), asked, percent)
+    return (pairs.where((F.greatest("l.level", "r.level") <= asked) & (F.least("l.entries", "r.entries") >= least))
             .groupBy(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.first(_fewest_shared(F.col("l.size"), F.col("r.size"), asked, percent)).alias("least"))
+            .agg(F.count("*").alias("shared"), F.first(least).alias("least"))
             .where("shared >= least").select("a", "b"))
 
 
