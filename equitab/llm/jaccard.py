@@ -10,6 +10,11 @@ A large group of near copies would still give a candidate for each pair of its m
 that share a prefix token are first compared with one of them only, the one with the fewest rare
 tokens: edits make new tokens, so it is closest to what the others were copied from. The components
 of the links found this way are then known, and only pairs from different components remain.
+
+Copies with too many edits stay outside such a component and would meet all of it again. But two sets
+compared with the same document, their hub, can only be similar if they share enough tokens that the hub
+lacks, or if their common parts with the hub are large enough by themselves. So sets of one hub meet
+over the tokens that they hold beyond it, which are few and rare.
 """
 
 from __future__ import annotations
@@ -40,6 +45,7 @@ PAIRS_PER_TASK_KEY = 500
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
+COMPARED = "a long, b long, linked boolean, common long, size long, hub_size long, beyond array<long>"
 POSTING = "token long, size int, doc_id long, level int, asks int, rare int, twin long, twin_size int"
 
 
@@ -214,14 +220,17 @@ def _packed_texts(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(pack, "doc_id long, bytes long, packed binary")
 
 
-def similar_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Those of the pairs (a, b) whose shingle sets have the required Jaccard similarity.
+def compared_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Shingle sets of the pairs (a, b) compared: those that are similar enough, as ``linked``.
 
+    For pairs marked ``central``, ``beyond`` holds the tokens that only ``b`` has, ``common`` and
+    ``size`` count the shared tokens and those of ``b``, and ``hub_size`` those of ``a``. They are also
+    returned if not linked, down to the similarity at which both could still have a common neighbour.
     The pairs of one document ``a`` are split over several keys, each with a copy of its text.
     """
     keys = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_TASK_KEY).alias("keys"))
-    dealt = pairs.join(keys, "a").select("a", "b", F.pmod(F.xxhash64("b"), "keys").alias("salt"))
-    visits = dealt.select("a", "salt", F.col("b").alias("doc_id"), F.lit(1).alias("rank")).union(
+    dealt = pairs.join(keys, "a").select("a", "b", "central", F.pmod(F.xxhash64("b"), "keys").alias("salt"))
+    visits = dealt.select("a", "salt", F.col("b").alias("doc_id"), F.when(F.col("central"), 2).otherwise(1).alias("rank")).union(
         dealt.select("a", "salt", F.col("a").alias("doc_id"), F.lit(0).alias("rank")).distinct())
     rows = (visits.join(packed, "doc_id").select("a", "salt", "rank", "doc_id", "bytes", "packed")
             .repartition("a", "salt").sortWithinPartitions("a", "salt", "rank"))
@@ -230,7 +239,7 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT) -
         own = np.zeros(0, np.uint64)
         for batch in batches:
             a, rank, doc, sizes = (batch.column(i).to_numpy() for i in (0, 2, 3, 4))
-            links = []
+            found, beyond = [], []
             for at in range(0, batch.num_rows, 256):
                 part = batch.column(5).slice(at, 256).to_pylist()
                 texts = pa.array([pa.decompress(t, int(n), "zstd", asbytes=True) for t, n in zip(part, sizes[at:at + 256])], pa.binary())
@@ -242,12 +251,16 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT) -
                             own = other
                             continue
                         both = len(np.intersect1d(own, other, assume_unique=True))
-                        if both and 100 * both >= percent * (len(own) + len(other) - both):
-                            links.append((a[row], doc[row]))
-            found = np.array(links, np.int64).reshape(-1, 2)
-            yield record_batch({"a": found[:, 0], "b": found[:, 1]}, "a long, b long")
+                        either = len(own) + len(other) - both
+                        linked, central = both > 0 and 100 * both >= percent * either, rank[row] == 2
+                        if linked or central and both and 100 * both >= (2 * percent - 100) * either:
+                            found.append((a[row], doc[row], linked, both, len(other), len(own)))
+                            beyond.append(np.setdiff1d(other, own, assume_unique=True).astype(np.int64) if central else None)
+            columns = np.array(found, np.int64).reshape(-1, 6).T
+            yield pa.record_batch([*(pa.array(c) for c in columns[:2]), pa.array(columns[2] > 0), *(pa.array(c) for c in columns[3:]),
+                                   pa.array(beyond, pa.list_(pa.int64()))], names=[f.split()[0] for f in COMPARED.split(", ")])
 
-    return rows.mapInArrow(verify, "a long, b long")
+    return rows.mapInArrow(verify, COMPARED)
 
 
 def _fewest_shared(size: Column, other: Column, asked: Column | int, percent: int) -> Column:
@@ -261,27 +274,62 @@ def _fewest_shared(size: Column, other: Column, asked: Column | int, percent: in
     return F.greatest(F.lit(asked) if isinstance(asked, int) else asked, needed - behind + asked)
 
 
-def _open_pairs(postings: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of different components that share as many prefix tokens as they must."""
-    rows = postings.join(grouped.withColumnsRenamed({"node": "doc_id", "component": "group"}), "doc_id", "left").select(
-        "token", "doc_id", "size", "level", "asks", F.coalesce("group", "doc_id").alias("group"),
-        F.count("*").over(Window.partitionBy("doc_id")).alias("entries"))
-    # Rows of a token's largest component meet only rows of the others, never each other.
-    main = (rows.groupBy("token", "group").count().groupBy("token")
-            .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    mixed = durable(rows.join(main.select("token", "main"), "token"))
-    left, right = mixed.where(F.col("group") != F.col("main")).alias("l"), mixed.alias("r")
-    pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.group") != F.col("r.group"))
-                      & ((F.col("r.group") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id")))
-                      & (F.col("l.size") * percent <= F.col("r.size") * 100) & (F.col("r.size") * percent <= F.col("l.size") * 100))
+def _across(rows: DataFrame, keys: list[str], block: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides, and the condition, of a join on ``keys`` of rows that lie in different blocks.
+
+    Rows of a key's largest block meet only rows of the others, never each other.
+    """
+    main = (rows.groupBy(*keys, block).count().groupBy(*keys)
+            .agg(F.max_by(block, F.struct("count", block)).alias("main"), F.count("*").alias("blocks")).where("blocks > 1"))
+    mixed = durable(rows.join(main.drop("blocks"), keys))
+    condition = (F.col(f"l.{block}") != F.col(f"r.{block}")) & (F.col("l.group") != F.col("r.group")) & (
+        (F.col(f"r.{block}") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id")))
+    for key in keys:
+        condition = (F.col(f"l.{key}") == F.col(f"r.{key}")) & condition
+    return mixed.where(F.col(block) != F.col("main")).alias("l"), mixed.alias("r"), condition
+
+
+def _pair_columns() -> tuple[Column, Column]:
+    return F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
+
+
+def _open_pairs(postings: DataFrame, grouped: DataFrame, around: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different components and hubs that share as many prefix tokens as they must."""
+    rows = (postings.join(grouped, "doc_id", "left").join(around.select("doc_id", "hub"), "doc_id", "left")
+            .withColumn("group", F.coalesce("group", "doc_id"))
+            .select("token", "doc_id", "size", "level", "asks", "group",
+                    F.xxhash64(F.coalesce("hub", "group"), F.col("hub").isNull()).alias("block"),
+                    F.count("*").over(Window.partitionBy("doc_id")).alias("entries")))
+    left, right, condition = _across(rows, ["token"], "block")
     asked = F.least("l.asks", "r.asks")
     least = _fewest_shared(F.col("l.size"), F.col("r.size"), asked, percent)
-    return (pairs.where((F.greatest("l.level", "r.level") <= asked) & (F.least("l.entries", "r.entries") >= least))
-            .groupBy(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.first(least).alias("least"))
+    pairs = left.join(right, condition & (F.col("l.size") * percent <= F.col("r.size") * 100)
+                      & (F.col("r.size") * percent <= F.col("l.size") * 100)
+                      & (F.greatest("l.level", "r.level") <= asked) & (F.least("l.entries", "r.entries") >= least))
+    return (pairs.groupBy(*_pair_columns()).agg(F.count("*").alias("shared"), F.first(least).alias("least"))
             .where("shared >= least").select("a", "b"))
 
 
+def _pairs_around_hubs(around: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different components among the documents compared with the same hub.
+
+    What two sets share lies in both common parts with the hub, or beyond it in both sets.
+    """
+    rows = around.join(grouped, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    inside = F.least("l.common", "r.common")
+    needed = F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
+    left, right, condition = _across(rows.select("hub", F.explode("beyond").alias("token"), "doc_id", "group", "common", "size"),
+                                     ["hub", "token"], "group")
+    beyond = (left.join(right, condition).groupBy(*_pair_columns())
+              .agg(F.count("*").alias("shared"), F.first(needed - inside).alias("least")).where("shared >= least").select("a", "b"))
+    # Without such a token, one of the two is not linked with the hub, and the other is smaller than the hub.
+    few = rows.drop("beyond")
+    within = few.where("not linked").alias("l").join(
+        few.where("size < hub_size").alias("r"),
+        (F.col("l.hub") == F.col("r.hub")) & (F.col("l.group") != F.col("r.group")) & (inside >= needed)).select(*_pair_columns())
+    return beyond.union(within)
+
+
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The component of each document among links of at least ``percent`` Jaccard similarity.
 
@@ -297,9 +345,14 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     packed = durable(_packed_texts(texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
     first = (shared.where("twin <> doc_id and level = 1").groupBy(F.col("twin").alias("a"), F.col("doc_id").alias("b"))
              .agg(F.count("*").alias("shared"), F.first(_fewest_shared(F.col("size"), F.col("twin_size"), 1, percent)).alias("least"))
-             .where("shared >= least").select("a", "b"))
-    links = durable(similar_pairs(first, packed, percent))
-    others = similar_pairs(_open_pairs(shared, components(links), percent), packed, percent)
+             .withColumn("central", F.col("a") == F.max_by("a", F.struct("shared", "a")).over(Window.partitionBy("b")))
+             .where("shared >= least or central and shared > 1").select("a", "b", "central"))
+    compared = durable(compared_pairs(first, packed, percent))
+    links = compared.where("linked").select("a", "b")
+    around = compared.where("beyond is not null").withColumnsRenamed({"a": "hub", "b": "doc_id"})
+    linked = components(links).toDF("doc_id", "group")
+    pairs = _open_pairs(shared, linked, around, percent).union(_pairs_around_hubs(around, linked, percent)).distinct()
+    others = compared_pairs(pairs.withColumn("central", F.lit(False)), packed, percent).select("a", "b")
     grouped = components(links.union(others).union(sets.where("twin <> doc_id").select("twin", "doc_id")))
     return sets.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -24,15 +24,35 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def expected_groups(rows):
+    sets = {k: shingles(t) for k, t in rows.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    label = groups(sets, links)
+    return {k: (len(sets[k]), label[k]) for k in sets}
+
+
+def test_copies_at_the_edge_of_similarity(spark):
+    """Copies with up to six edits, some of them common to several copies, some copies shortened."""
+    draw = random.Random(3)
+    rows = {}
+    for base in range(3):
+        words = [f"w{base}x{i}" for i in range(120)]
+        for i in range(150):
+            copy = list(words)
+            for _ in range(draw.randrange(7)):
+                at = draw.randrange(0, 120, 6)
+                copy[at] = f"edit{at}" if draw.random() < 0.7 else f"own{i}"
+            rows[base + 3 * i] = " ".join(copy[draw.choice((0, 0, 3, 9)):120 - draw.choice((0, 0, 0, 5, 12))])
+    expected = expected_groups(rows)
+    assert len({label for _, label in expected.values()}) > 6
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, rows)).collect()} == expected
+
+
 def test_groups_match_all_pairs(spark):
     rows = texts(6, 90)
     base = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
     rows |= {100 + i: " ".join(base[:20 + i % 6]) for i in range(30)}  # a chain of sizes
-    sets = {k: shingles(t) for k, t in rows.items()}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    expected = groups(sets, links)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, rows)).collect()}
-    assert got == {k: (len(sets[k]), expected[k]) for k in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, rows)).collect()} == expected_groups(rows)
     assert near_duplicates(table(spark, rows).where("doc_id < 0")).count() == 0
 
 
