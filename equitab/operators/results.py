@@ -90,13 +90,18 @@ def candidate_params(tidy: DataFrame) -> DataFrame:
     return tidy.groupBy(*CANDIDATE).agg(F.max("params").alias("params"), F.max("size_factor").alias("size_factor"))
 
 
-def best_params(summary: DataFrame, tidy: DataFrame, metric: str = "f1") -> DataFrame:
+def best_candidates(summary: DataFrame, metric: str = "f1") -> DataFrame:
     """Per pipeline, the param-tuning candidate with the best mean test metric on real rows."""
     f1 = summary.filter((F.col("experiment") == "param_tuning") & (F.col("split") == "test")
                         & (F.col("eval_on") == "real") & (F.col("attribute") == "overall")
                         & (F.col("metric") == metric))
     order = Window.partitionBy(*PIPELINE).orderBy(F.desc_nulls_last("mean"), F.asc("candidate_id"))
-    best = f1.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1)
+    return f1.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).drop("_r")
+
+
+def best_params(summary: DataFrame, tidy: DataFrame, metric: str = "f1") -> DataFrame:
+    """The best candidate of each pipeline with its settings."""
+    best = best_candidates(summary, metric)
     params = candidate_params(tidy.filter(F.col("experiment") == "param_tuning")).drop("experiment", "size_factor")
     return best.join(params, PIPELINE + ["candidate_id"], "left").select(
         *PIPELINE, "candidate_id", "params", F.col("mean").alias("mean_f1"))

@@ -31,20 +31,18 @@ def fold_summary(spark: SparkSession, root: str) -> DataFrame:
     return RS.fold_summary(_tidy(spark, root))
 
 
-def _best(spark: SparkSession, root: str):
-    tidy = _tidy(spark, root)
-    summary = RS.fold_summary(tidy)
-    best = RS.best_params(summary, tidy)
-    return tidy, summary, best
+def _stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The fold summary, written once: the jobs below read it more than once, but not the log."""
+    return store.publish_and_read(RS.fold_summary(_tidy(spark, root)), "fold_summary")
 
 
 def best_params(spark: SparkSession, root: str) -> DataFrame:
-    return _best(spark, root)[2]
+    return RS.best_params(_stored_summary(spark, root), _tidy(spark, root))
 
 
 def best_results(spark: SparkSession, root: str) -> DataFrame:
-    _, summary, best = _best(spark, root)
-    return RS.best_results(summary, best)
+    summary = _stored_summary(spark, root)
+    return RS.best_results(summary, RS.best_candidates(summary))
 
 
 def metric_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +54,7 @@ def disparity_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold_distribution(spark: SparkSession, root: str) -> DataFrame:
-    tidy, _, best = _best(spark, root)
-    return RS.fold_distribution(tidy, best)
+    return RS.fold_distribution(_tidy(spark, root), RS.best_candidates(_stored_summary(spark, root)))
 
 
 # Of the datasets with two sensitive attributes.
@@ -95,7 +92,7 @@ def pending_units(spark: SparkSession, root: str) -> DataFrame:
 def write_report(spark: SparkSession, root: str) -> DataFrame:
     """Report lines, written as one CSV text file per report (a new version per run)."""
     best = best_results(spark, root)
-    lines = RS.report_files(RS.metric_matrix(best), RS.disparity_ratio(best))
+    lines = store.publish_and_read(RS.report_files(RS.metric_matrix(best), RS.disparity_ratio(best)), "reports/lines")
     publish_reports(lines)
     return lines
 

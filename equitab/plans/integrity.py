@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,18 +85,20 @@ def enforce_domain(spark: SparkSession, root: str) -> DataFrame:
 def custom_rule_check(spark: SparkSession, root: str) -> DataFrame:
     """CREDIT's rule set plus user rules, one with a transform that derives the flag it checks.
 
-    The derived-flag rule's transform adds ``over_60`` before checking and its reverse transform
-    removes it again; a second user rule is a plain Column predicate.
+    The derived-flag rule's transform sets the helper column ``over_60`` before checking and its
+    reverse transform removes it again, after which the dataset's own rules are checked once more
+    (stage ``restored``); a second user rule is a plain Column predicate.
     """
     ds = C.load_dataset(spark, root, "CREDIT")
-    flag = RU.derived_flag(["age", "over_60"], 60)
+    flag = replace(RU.derived_flag(["age", "over_60"], 60), reverse_transform=lambda df: df.drop("over_60"))
     positive_debt = RU.custom_rule("debt_ratio >= 0", lambda dt: F.col("debt_ratio") >= 0)
     df = ds.df.withColumn("over_60", F.lit(0))
     before = V.rule_failures(df, [(100, "IsAbove60", flag)], "CREDIT").withColumn("stage", F.lit("raw"))
     repaired = flag.transform(df)
     rules = _rules(ds) + [(100, "IsAbove60", flag), (101, "CustomRule", positive_debt)]
     after = V.rule_failures(repaired, rules, "CREDIT").withColumn("stage", F.lit("transformed"))
-    return before.unionByName(after)
+    restored = V.rule_failures(flag.reverse_transform(repaired), _rules(ds), "CREDIT").withColumn("stage", F.lit("restored"))
+    return before.unionByName(after).unionByName(restored)
 
 
 _LAW_PREPARED = f"({PREPARE_LAW_SCHOOL_SQL})"

@@ -66,3 +66,5 @@ def test_enforce_domain_clips_and_rounds(spark):
 def test_custom_rule_transform(spark):
     out = {(r.stage, r.rule_no): r.n_failed for r in I.custom_rule_check(spark, sf_dir()).collect()}
     assert out[("transformed", 100)] == 0
+    own = {rule: n for (stage, rule), n in out.items() if stage == "transformed" and rule < 100}
+    assert own and own == {rule: n for (stage, rule), n in out.items() if stage == "restored"}
