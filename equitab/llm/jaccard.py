@@ -7,8 +7,8 @@ estimated frequency of its tokens, and a pair must share as many prefix tokens a
 demanding of its two documents asks for.
 
 A large group of near copies would still give a candidate for each pair of its members. So documents
-that share a prefix token are first compared with one of them only, the one with the fewest rare
-tokens: edits make new tokens, so it is closest to what the others were copied from. The components
+that share a prefix token are first compared with one of them only, the one with the fewest prefix
+tokens of its own: edits make new tokens, so it is closest to what the others were copied from. The components
 of the links found this way are then known, and only pairs from different components remain.
 
 Copies with too many edits stay outside such a component and would meet all of it again. But two sets
@@ -46,7 +46,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 COMPARED = "a long, b long, linked boolean, common long, size long, hub_size long, beyond array<long>"
-POSTING = "token long, size int, doc_id long, level int, asks int, rare int, twin long, twin_size int"
+POSTING = "token long, size int, doc_id long, level int, asks int, twin long"
+WITH_HUB = "token long, size int, doc_id long, own int, hub long, hub_size int"
 
 
 def shingle_sets(bite: Bite, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,7 @@ def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def prefixes(tokens: np.ndarray, offsets: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
-    """Token, document and level of each prefix entry; matches asked for and rare tokens of each document.
+    """Token, document and level of each prefix entry; matches asked for by each document.
 
     The level says from which number of matches on a token belongs to the prefix.
     """
@@ -117,7 +118,7 @@ def prefixes(tokens: np.ndarray, offsets: np.ndarray, frequent: tuple[np.ndarray
         better = cost < cheapest
         asks, cheapest = np.where(better, step, asks), np.minimum(cost, cheapest)
     inside = rank < (base + asks)[doc]
-    return tokens[inside], doc[inside], np.maximum(1, rank - base[doc] + 1)[inside], asks, np.bincount(doc[count == 0], minlength=len(sizes))
+    return tokens[inside], doc[inside], np.maximum(1, rank - base[doc] + 1)[inside], asks
 
 
 def _postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
@@ -137,15 +138,14 @@ def _postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], per
                 sums = [np.concatenate([[0], np.cumsum(mix(tokens ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (0, 1 << 60)]
                 marks = zip(*((s[offsets[1:]] - s[offsets[:-1]]).tolist() for s in sums))
                 twin = np.array([seen.setdefault(mark, i) if n else i for mark, i, n in zip(marks, own.tolist(), sizes.tolist())], np.int64)
-                token, doc, level, asks, rare = prefixes(tokens, offsets, shared.value, percent)
+                token, doc, level, asks = prefixes(tokens, offsets, shared.value, percent)
                 use = (twin == own)[doc]
                 token, doc, level = token[use], doc[use], level[use]
                 yield record_batch({
                     "token": np.concatenate([token.astype(np.int64), -1 - (mix(own.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)]),
                     "size": np.concatenate([sizes[doc], sizes]), "doc_id": np.concatenate([own[doc], own]),
                     "level": np.concatenate([level, np.zeros(len(own), np.int64)]),
-                    "asks": np.concatenate([asks[doc], asks]), "rare": np.concatenate([rare[doc], rare]), "twin": np.concatenate([own[doc], twin]),
-                    "twin_size": np.concatenate([sizes[doc], sizes])}, POSTING)
+                    "asks": np.concatenate([asks[doc], asks]), "twin": np.concatenate([own[doc], twin])}, POSTING)
 
     return documents.mapInArrow(emit, POSTING)
 
@@ -162,33 +162,42 @@ def _size_windows(token: np.ndarray, size: np.ndarray, percent: int) -> np.ndarr
     return np.sort(np.concatenate([starts, np.array(more, np.int64)]))
 
 
-def _name_hubs(rows: dict[str, np.ndarray], before: tuple[int, int, int], percent: int) -> tuple[int, int, int]:
-    """Set the ``twin`` of rows to the hub of their window, and that of a hub to the hub before it.
+def _name_hubs(percent: int):
+    """Name the hub of each row: of its token and a fitting size, the document with the fewest tokens of its own.
 
-    A hub is given as token, size and document. Returns the last one.
+    Rows come in order of token, size and document. A hub itself gets the hub before it, if that fits.
     """
-    first = _size_windows(rows["token"], rows["size"], percent)
-    window = np.repeat(np.arange(len(first)), np.diff(first, append=len(rows["token"])))
-    hub = np.lexsort((rows["doc_id"], rows["rare"], window))[first]
-    token, size, doc = (np.append(old, rows[name][hub]) for old, name in zip(before, ("token", "size", "doc_id")))
-    rows["twin"], rows["twin_size"] = doc[1:][window], size[1:][window]
-    fits = (token[1:] == token[:-1]) & (np.maximum(size[1:], size[:-1]) * percent <= np.minimum(size[1:], size[:-1]) * 100)
-    rows["twin"][hub[fits]], rows["twin_size"][hub[fits]] = doc[:-1][fits], size[:-1][fits]
-    return int(token[-1]), int(size[-1]), int(doc[-1])
+    names = [f.split()[0] for f in WITH_HUB.split(", ")]
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = {"token": -1, "size": 0, "doc_id": 0}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = {n: batch.column(i).to_numpy().astype(np.int64) for i, n in enumerate(names)}
+            first = _size_windows(x["token"], x["size"], percent)
+            window = np.repeat(np.arange(len(first)), np.diff(first, append=len(x["token"])))
+            hub = np.lexsort((x["doc_id"], x["own"], window))[first]
+            token, size, doc = (np.append(old, x[n][hub]) for n, old in last.items())
+            x["hub"], x["hub_size"] = doc[1:][window], size[1:][window]
+            fits = (token[1:] == token[:-1]) & (np.maximum(size[1:], size[:-1]) * percent <= np.minimum(size[1:], size[:-1]) * 100)
+            x["hub"][hub[fits]], x["hub_size"][hub[fits]] = doc[:-1][fits], size[:-1][fits]
+            last = {"token": token[-1], "size": size[-1], "doc_id": doc[-1]}
+            yield record_batch(x, WITH_HUB)
+
+    return name
 
 
 def _meet(percent: int):
-    """Keep postings whose token is shared by a set of fitting size, and name one document to compare with.
+    """Keep postings whose token is shared by a set of fitting size.
 
     Rows come in order of token, size and document. Sizes fit best between neighbours, so a row is
-    kept if it fits the one before or after. The document to compare with (``twin``) is the one with
-    the fewest rare tokens among those of the token and of a fitting size.
+    kept if it fits the one before or after.
     """
     names = [f.split()[0] for f in POSTING.split(", ")]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_fits = {n: np.zeros(0, np.int64) for n in names}, False  # the last row waits for its right neighbour
-        hub = -1, 0, 0
         for batch in chain(batches, [None]):
             x = held if batch is None else {
                 n: np.concatenate([held[n], batch.column(i).to_numpy().astype(np.int64)]) for i, n in enumerate(names)}
@@ -199,17 +208,25 @@ def _meet(percent: int):
             fits[1:-1] = (x["token"][1:] == x["token"][:-1]) & (x["size"][1:] * percent <= x["size"][:-1] * 100)
             ready = len(x["token"]) - (batch is not None)
             keep = np.flatnonzero((fits[:-1] | fits[1:])[:ready] | (x["level"][:ready] == 0))
-            out = {n: x[n][keep] for n in names}
-            yield record_batch({n: v[out["level"] == 0] for n, v in out.items()}, POSTING)
-            out = {n: v[out["level"] > 0] for n, v in out.items()}
-            if len(out["token"]):
-                hub = _name_hubs(out, hub, percent)
-            yield record_batch(out, POSTING)
+            yield record_batch({n: x[n][keep] for n in names}, POSTING)
             held, held_fits = {n: x[n][ready:] for n in names}, bool(fits[-2])
 
     return meet
 
 
+def _pairs_with_hubs(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a hub ``a`` and a document ``b`` to compare first; ``central`` marks the hub that shares most with ``b``."""
+    prefix = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    own = prefix - F.count("*").over(Window.partitionBy("doc_id"))
+    rows = postings.where("level = 1").select("token", "size", "doc_id", own.cast("int").alias("own"), F.col("doc_id").alias("hub"),
+                                              F.col("size").alias("hub_size"))
+    named = rows.repartition("token").sortWithinPartitions("token", "size", "doc_id").mapInArrow(_name_hubs(percent), WITH_HUB)
+    return (named.where("hub <> doc_id").groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+            .agg(F.count("*").alias("shared"), F.first(_fewest_shared(F.col("size"), F.col("hub_size"), 1, percent)).alias("least"))
+            .withColumn("central", F.col("a") == F.max_by("a", F.struct("shared", "a")).over(Window.partitionBy("b")))
+            .where("shared >= least or central and shared > 1").select("a", "b", "central"))
+
+
 def _packed_texts(documents: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,13 +292,16 @@ def _fewest_shared(size: Column, other: Column, asked: Column | int, percent: in
 
 
 def _across(rows: DataFrame, keys: list[str], block: str) -> tuple[DataFrame, DataFrame, Column]:
-    """Both sides, and the condition, of a join on ``keys`` of rows that lie in different blocks.
+    """Both sides, and the condition, of a join on ``keys`` of rows of different blocks and groups.
 
-    Rows of a key's largest block meet only rows of the others, never each other.
+    Rows of a key's largest block meet only rows of the others, never each other. ``entries`` counts the
+    keys of a document that other groups hold too: it can share no more than these with any of them.
     """
-    main = (rows.groupBy(*keys, block).count().groupBy(*keys)
-            .agg(F.max_by(block, F.struct("count", block)).alias("main"), F.count("*").alias("blocks")).where("blocks > 1"))
-    mixed = durable(rows.join(main.drop("blocks"), keys))
+    main = (rows.groupBy(*keys, block).agg(F.count("*").alias("count"), F.min("group").alias("low"), F.max("group").alias("high"))
+            .groupBy(*keys).agg(F.max_by(block, F.struct("count", block)).alias("main"), F.count("*").alias("blocks"),
+                                F.min("low").alias("low"), F.max("high").alias("high"))
+            .where("blocks > 1 and low < high").select(*keys, "main"))
+    mixed = durable(rows.join(main, keys).withColumn("entries", F.count("*").over(Window.partitionBy("doc_id"))))
     condition = (F.col(f"l.{block}") != F.col(f"r.{block}")) & (F.col("l.group") != F.col("r.group")) & (
         (F.col(f"r.{block}") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id")))
     for key in keys:
@@ -298,8 +318,7 @@ def _open_pairs(postings: DataFrame, grouped: DataFrame, around: DataFrame, perc
     rows = (postings.join(grouped, "doc_id", "left").join(around.select("doc_id", "hub"), "doc_id", "left")
             .withColumn("group", F.coalesce("group", "doc_id"))
             .select("token", "doc_id", "size", "level", "asks", "group",
-                    F.xxhash64(F.coalesce("hub", "group"), F.col("hub").isNull()).alias("block"),
-                    F.count("*").over(Window.partitionBy("doc_id")).alias("entries")))
+                    F.xxhash64(F.coalesce("hub", "group"), F.col("hub").isNull()).alias("block")))
     left, right, condition = _across(rows, ["token"], "block")
     asked = F.least("l.asks", "r.asks")
     least = _fewest_shared(F.col("l.size"), F.col("r.size"), asked, percent)
@@ -320,7 +339,7 @@ def _pairs_around_hubs(around: DataFrame, grouped: DataFrame, percent: int) -> D
     needed = F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
     left, right, condition = _across(rows.select("hub", F.explode("beyond").alias("token"), "doc_id", "group", "common", "size"),
                                      ["hub", "token"], "group")
-    beyond = (left.join(right, condition).groupBy(*_pair_columns())
+    beyond = (left.join(right, condition & (F.least("l.entries", "r.entries") >= needed - inside)).groupBy(*_pair_columns())
               .agg(F.count("*").alias("shared"), F.first(needed - inside).alias("least")).where("shared >= least").select("a", "b"))
     # Without such a token, one of the two is not linked with the hub, and the other is smaller than the hub.
     few = rows.drop("beyond")
@@ -343,11 +362,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = durable(postings.repartition("token").sortWithinPartitions("token", "size", "doc_id").mapInArrow(_meet(percent), POSTING))
     sets, shared = rows.where("level = 0"), rows.where("level > 0")
     packed = durable(_packed_texts(texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
-    first = (shared.where("twin <> doc_id and level = 1").groupBy(F.col("twin").alias("a"), F.col("doc_id").alias("b"))
-             .agg(F.count("*").alias("shared"), F.first(_fewest_shared(F.col("size"), F.col("twin_size"), 1, percent)).alias("least"))
-             .withColumn("central", F.col("a") == F.max_by("a", F.struct("shared", "a")).over(Window.partitionBy("b")))
-             .where("shared >= least or central and shared > 1").select("a", "b", "central"))
-    compared = durable(compared_pairs(first, packed, percent))
+    compared = durable(compared_pairs(_pairs_with_hubs(shared, percent), packed, percent))
     links = compared.where("linked").select("a", "b")
     around = compared.where("beyond is not null").withColumnsRenamed({"a": "hub", "b": "doc_id"})
     linked = components(links).toDF("doc_id", "group")
