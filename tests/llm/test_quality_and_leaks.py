@@ -59,5 +59,29 @@ def test_leaks_with_and_without_edits(spark):
     assert find_leaks(table(spark, rows), benchmark.where("item_id < 0")).count() == 0
 
 
+def test_every_item_within_the_limit_is_found(spark):
+    # Made-up items and edits: up to 15 % of the characters changed anywhere, or one in every third word.
+    draw = random.Random(5)
+    def words(letters, n, least=2):
+        return " ".join("".join(draw.choice(letters) for _ in range(draw.randint(least, 8))) for _ in range(n))
+    items = {i: words("aeioustrné", draw.randint(4, 60)) for i in range(150)}
+    items |= {150 + i: "".join(chr(draw.randint(0x4E00, 0x4FFF)) for _ in range(draw.randint(12, 80))) for i in range(20)}
+    def edited(text):
+        letters = list(text)
+        for at in draw.sample(range(len(letters)), 15 * len(letters) // 100):
+            inside = " " not in text[max(0, at - 2):at + 3]  # a word that is lost takes a space with it
+            letters[at] = draw.choice(["x", letters[at] + "y", "" if inside else "z"])
+        return "".join(letters)
+    def each_third(text):
+        return " ".join("q" + w[1:] if k % 3 == 1 else w for k, w in enumerate(text.split(" ")))
+    rows = {i: words("bcdfghlm", 40) + " " + edited(t) + " " + words("bcdfghlm", 40) for i, t in items.items()}
+    rows |= {1000 + i: "。" + t + "。" for i, t in items.items()} | {2000 + i: each_third(t) for i, t in items.items() if i < 150 and len(t) > 60}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in find_leaks(table(spark, rows), benchmark).collect()}
+    assert {(doc, doc % 1000) for doc in rows} <= found.keys()
+    assert all(found[1000 + i, i].edits == 0 and found[1000 + i, i].item_chars == len(t) for i, t in items.items())
+    assert all(r.edits == fewest_edits(items[r.item_id], " ".join(re.findall(r"[^\W_]+", rows[r.doc_id]))) for r in found.values() if r.item_id < 150)
+
+
 def test_fewest_edits():
     assert [fewest_edits(b"abcd", t) for t in (b"", b"xxabcdxx", b"xabxcd", b"acd", b"zzz")] == [4, 0, 1, 1, 4]
