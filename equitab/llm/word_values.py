@@ -28,8 +28,8 @@ class WordValues:
     """Sorted word hashes with a run of integers for each word.
 
     ``compute`` maps distinct words to (all values in one array, number of values per word).
-    Beyond ``max_words`` the memory starts afresh, which bounds a worker's memory and changes no
-    result.
+    Beyond ``max_words`` the memory starts afresh with the words of the bite at hand, however many
+    they are, which bounds a worker's memory and changes no result.
     """
 
     def __init__(self, compute: WordFunction, max_words: int = 2_000_000):
@@ -44,8 +44,6 @@ class WordValues:
         self._used = 0
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        if len(self._keys) + len(keys) > self._max_words:
-            self._clear()
         values, lengths = self._compute(words)
         while self._used + len(values) > len(self._values):
             self._values = np.concatenate([self._values, np.zeros_like(self._values)])
@@ -61,18 +59,15 @@ class WordValues:
         """The values of all words of the bite in text order, and their number per document."""
         keys, first, word = np.unique(bite.word_hashes, return_index=True, return_inverse=True)
         starts, ends = bite.words
-
-        def learn(which: np.ndarray) -> None:
-            self._learn(keys[which], [bite.text(a, b) for a, b in zip(starts[first[which]].tolist(), ends[first[which]].tolist())])
-
         if len(keys):
             known = len(self._keys)
             at = np.searchsorted(self._keys, keys)
             new = self._keys[np.minimum(at, known - 1)] != keys if known else np.ones(len(keys), bool)
+            if known and known + new.sum() > self._max_words:
+                self._clear()
+                new[:] = True
             if new.any():
-                learn(np.flatnonzero(new))
-                if len(self._keys) < known + new.sum():  # started afresh: the bite's other words are gone too
-                    learn(np.flatnonzero(~new))
+                self._learn(keys[new], [bite.text(a, b) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
         at = np.searchsorted(self._keys, keys)[word] if len(keys) else np.zeros(0, np.int64)
         lengths = self._length[at]
         total = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -4,10 +4,12 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from equitab.llm import bpe, packing, token_counts
+from equitab.llm.text import bites
 from equitab.llm.word_values import WordValues
 from tests.llm.rows import table, texts
 
@@ -58,3 +60,14 @@ def test_unigram_counts_equal_the_library(spark, rows):
     for r in token_counts.count_tokens(table(spark, rows), scores).collect():
         words = (rows[r.doc_id] or "").translate({i: " " for i in range(9, 14)}).split(" ")
         assert r.n_tokens == sum(len(library.encode(w).ids) for w in words if w)
+
+
+@pytest.mark.parametrize("max_words", [1, 3, 100])
+def test_word_memory_starts_afresh_without_changing_results(max_words):
+    def letters(words):
+        return np.array([ord(c) for w in words for c in w], np.int32), np.array([len(w) for w in words])
+
+    memory = WordValues(letters, max_words)
+    for text in ("one two", "two six ten one two four five", "five", "a b c d e f g a", "", "g one"):
+        values, sizes = memory.of(next(bites(pa.array([text]))))
+        assert bytes(values.tolist()).decode() == text.replace(" ", "") and sizes.tolist() == [len(values)]
