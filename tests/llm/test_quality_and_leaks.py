@@ -1,14 +1,16 @@
-"""Quality counts, the letter model and benchmark leaks on small texts."""
+"""Quality counts, the language model and benchmark leaks on small texts."""
 
+import math
 import random
 import re
 from collections import Counter
 
-import numpy as np
+from pyspark.sql import functions as F
 
 from equitab.llm.decontamination import fewest_edits, find_leaks
-from equitab.llm.kneser_ney import BITS, N_SYMBOLS, KneserNey, word_grams
-from equitab.llm.quality import COUNTS, judge_quality
+from equitab.llm.quality import COUNTS, judge_documents, judge_quality
+from equitab.sources.tables import read_table
+from tests.conftest import sf_dir
 from tests.llm.rows import WORD, table, texts
 
 
@@ -31,14 +33,36 @@ def test_counts_and_verdict(spark):
     assert judge_quality(table(spark, rows).where("doc_id < 0")).count() == 0
 
 
-def test_letter_probabilities_sum_to_one():
-    words = [b"banana", b"bandana", b"an", b"nab", b"cab", b"abacus"]
-    ends = np.cumsum([len(w) for w in words])
-    grams, _ = word_grams(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
-    distinct, counts = np.unique(grams, return_counts=True)
-    model = KneserNey(distinct, counts)
-    for context in (grams >> BITS)[:12].tolist() + [12345]:
-        assert abs((2.0 ** -model.bits((context << BITS) + np.arange(N_SYMBOLS))).sum() - 1) < 1e-9
+def plain_surprise(texts, doc):
+    """Mean bits of a text's words by plain counts over the other texts."""
+    chains = {k: ["<s>", *WORD.findall(t)] for k, t in texts.items()}
+    others = [c for k, c in chains.items() if k != doc]
+    words, pairs = Counter(w for c in others for w in c), Counter(p for c in others for p in zip(c, c[1:]))
+    bits = []
+    for a, b in zip(chains[doc], chains[doc][1:]):
+        single = 0.9 * words[b] / words.total() + 0.1 * 2.0 ** (-4 * (len(b.encode()) + 1))
+        bits.append(-math.log2(0.5 * pairs[a, b] / words[a] + 0.5 * single if words[a] else single))
+    return sum(bits) / len(bits)
+
+
+def test_perplexity_knows_the_order_of_words(spark):
+    draw = random.Random(6)
+    # Made-up sentences in which each word has few followers.
+    def walk(n):
+        at = draw.randrange(200)
+        return [at := (at * 7 + draw.randrange(3)) % 200 for _ in range(n)]
+    rows = {i: " ".join(f"w{w}" for w in walk(100)) for i in range(60)}
+    rows[60] = " ".join(draw.sample(rows[0].split(" "), 100))
+    got = {r.doc_id: r.log_perplexity for r in judge_quality(table(spark, rows).withColumn("lang", F.lit("en"))).collect()}
+    assert all(abs(got[k] - plain_surprise(rows, k)) < 1e-6 for k in (0, 7, 60))
+    assert got[60] > max(v for k, v in got.items() if k < 60) + 1
+
+
+def test_low_quality_documents_are_rejected(spark):
+    root = sf_dir("0.1")
+    judged = judge_documents(spark, root).where("not base_failed").join(read_table(spark, root, "labels"), "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.3 and kept[1] > 0.99
 
 
 def test_leaks_with_and_without_edits(spark):
