@@ -29,8 +29,8 @@ from equitab.sources.tables import read_table
 RANKED = 1 << 20
 SIDE_BITS = 10  # a tile has 2**10 rows and columns
 WELL_FILLED = 1 << (2 * SIDE_BITS - 4)
-BITE = 1 << 22
-PAIRS_AT_ONCE = 1 << 22
+BITE = 1 << 20
+PAIRS_AT_ONCE = 1 << 20
 RARE = -1
 
 _ENDS_PIECE = np.zeros(256, bool)
