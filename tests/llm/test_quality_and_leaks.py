@@ -109,3 +109,9 @@ def test_every_item_within_the_limit_is_found(spark):
 
 def test_fewest_edits():
     assert [fewest_edits(b"abcd", t) for t in (b"", b"xxabcdxx", b"xabxcd", b"acd", b"zzz")] == [4, 0, 1, 1, 4]
+
+
+def test_a_language_of_empty_texts(spark):
+    rows = [(1, None, "xx"), (2, "", "xx"), (3, "", None), (4, "some words " * 30, "en")]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: (r.n_words, r.base_failed) for r in judged if r.doc_id < 4} == {i: (0, True) for i in (1, 2, 3)} and len(judged) == 4
