@@ -1,18 +1,8 @@
-"""Model search: generators x classifiers x folds, every fairness score on train, test and on
-fresh synthetic rows, written as rows of the search log.
-
-Work is shared where the result is the same: folds are assigned once per dataset; each
-(fold, generator setting) sample is fitted, drawn and stored once and reused by every classifier;
-each classifier predicts each evaluation set once and one aggregate gives all of its scores.
-Every (candidate, fold) unit is stored on its own, so a stopped search resumes with the units
-that are still missing.
-"""
+"""One pipeline at a time: a generator fitted on training rows, an encoder, and a classifier that learns from what it draws."""
 
 from __future__ import annotations
 
 import json
-import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
@@ -26,16 +16,8 @@ from equitab.operators import copula as CP
 from equitab.operators import features as FE
 from equitab.operators import models as M
 from equitab.operators import vae as VA
-from equitab.operators.fairness import (SliceDef, expected_slices, group_structs, long_metrics,
-                                       scorer_name, slice_metrics)
-from equitab.operators.sampling import resolve_size, stratified_folds
 from equitab.sources import store
 
-PARALLELISM = 4          # units fitted at once; each unit's jobs are themselves distributed
-
-LOG_COLUMNS = ["dataset", "experiment", "est_name", "candidate_id", "params", "fold", "split", "scorer",
-               "value", "run_id", "finished_at"]
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -58,20 +40,10 @@ class Candidate:
 
 GENERATORS = {"NONE": [{}], "GC": [{"model__default_distribution": "norm"}],
               "CONST_GC": [{"model__default_distribution": "norm"}]}
-# the autoencoder generators and their constrained twins, trained for 2,000 or 20,000 epochs
-AUTOENCODERS = {"TVAE": [{"model__epochs": e} for e in (2000, 20000)],
-                "CONST_TVAE": [{"model__epochs": e} for e in (2000, 20000)]}
-CLASSIFIERS = {
-    "CONSTANT": [{}],
-    "LR": [{"penalty": p, "C": c} for p in ("l1", "l2") for c in (0.1, 1.0)],
-    "DT": [{"criterion": c, "max_depth": d} for c in ("gini", "entropy") for d in (5, 10)],
-    "RF": [{"criterion": c, "n_estimators": n, "max_depth": d}
-           for c in ("gini", "entropy") for n in (10, 100, 1000) for d in (5, 10)],
-}
 
 
-def candidates(generators: dict = GENERATORS, classifiers: dict = CLASSIFIERS) -> list[Candidate]:
-    """The grid in a fixed order; a candidate's position is its ``candidate_id``."""
+def candidates(generators: dict, classifiers: dict) -> list[Candidate]:
+    """Every generator setting with every classifier setting."""
     return [Candidate(g, c, gp, cp) for g, gps in generators.items() for gp in gps
             for c, cps in classifiers.items() for cp in cps]
 
@@ -154,181 +126,3 @@ class GeneratorFit:
                                    publish=lambda df, tag: store.publish_and_read(df, f"{name}/{tag}"),
                                    draw=lambda want, start: self._candidates(want, seed, start))
         return store.publish_and_read(self._candidates(n, seed), name)
-
-
-def unit_scores(spark: SparkSession, scorer: M.Scorer, enc: Encoder, evals: list[tuple[str, str, DataFrame]],
-                defs: list[SliceDef]) -> DataFrame:
-    """(split, scorer, value) for every evaluation set in one aggregate.
-
-    ``evals`` holds (split, suffix, rows); a (split, suffix) whose rows are None still gets its
-    scorers, with the NaN of an empty slice.
-    """
-    attrs = [d.attribute for d in defs]
-    scored = None
-    for split, suffix, rows in evals:
-        if rows is None:
-            continue
-        part = scorer(enc.transform(rows)).select("target", "prediction", *attrs,
-                                                  F.lit(split).alias("split"), F.lit(suffix).alias("suffix"))
-        scored = part if scored is None else scored.unionByName(part)
-    keys = ["split", "suffix", "attribute", "grp"]
-    exploded = scored.select("split", "suffix", F.col("target").cast("long").alias("y"),
-                             F.col("prediction").cast("long").alias("yhat"),
-                             F.explode(group_structs(scored, defs)).alias("s"))
-    cells = exploded.groupBy("split", "suffix", F.col("s.attribute").alias("attribute"), F.col("s.grp").alias("grp"),
-                             "y", "yhat").agg(F.count(F.lit(1)).alias("n"))
-    sets = spark.createDataFrame([(sp, sf) for sp, sf, _ in evals], "split string, suffix string")
-    slices = sets.crossJoin(expected_slices(spark, defs))        # evaluation sets x slices: both tiny
-    long = long_metrics(slice_metrics(cells, slices, keys), keys)
-    name = F.concat(scorer_name(F.col("attribute"), F.col("grp"), F.col("metric")), F.col("suffix"))
-    value = F.coalesce(F.col("value").cast("double"), F.lit(float("nan")))      # an empty slice scores NaN
-    return long.select("split", name.alias("scorer"), value.alias("value"))
-
-
-def run_search(spark: SparkSession, ds: C.Dataset, defs: list[SliceDef], grid: list[Candidate],
-               folds: int = 5, seed: int = 42, experiment: str = "param_tuning", name: str | None = None,
-               n_rows=None, parallelism: int = PARALLELISM) -> DataFrame:
-    """Run every missing (candidate, fold) unit of ``grid`` on dataset ``ds``; return all units."""
-    name = name or f"search/{experiment}/{ds.name.replace(' ', '_')}"
-    key = "_key"
-    df = ds.df.withColumn(key, C.row_ref(ds.df))
-    columns = ds.features + ["target"]
-    folded = store.publish_and_read(stratified_folds(df, "target", folds, seed, key), f"{name}/folds")
-    done = _finished_units(spark, name)
-    numerical = [c for c in ds.features if ds.role(c) == "numerical"]
-    categorical = [c for c in ds.features if c not in numerical]
-    run_id = time.time_ns()
-    tasks = []
-    by_generator: dict[tuple, list[tuple[int, Candidate]]] = {}
-    for i, cand in enumerate(grid):
-        by_generator.setdefault((cand.generator, json.dumps(cand.gen_params, sort_keys=True)), []).append((i, cand))
-    for fold in range(folds):
-        train = folded.filter(F.col("fold") != fold).drop("fold")
-        test = folded.filter(F.col("fold") == fold).drop("fold")
-        for (gen, _), members in by_generator.items():
-            todo = [(i, c) for i, c in members if (i, fold) not in done]
-            if not todo:
-                continue
-            fit = GeneratorFit(spark, ds, train, gen, columns, members[0][1].gen_params, seed)
-            n_train = train.count()
-            n = resolve_size(n_rows, n_train)
-            setting = "-".join(str(v) for v in members[0][1].gen_params.values())
-            tag = f"{name}/samples/{gen}{setting and '-' + setting}-f{fold}-n{n}"
-            sample = fit.draw(n, seed + 1000 * fold, f"{tag}-fit")
-            fit_rows = train.select(*columns) if sample is None else sample.select(*columns)
-            evals = {s: fit.draw(n, seed + 1000 * fold + 7 + j, f"{tag}-eval-{s}") for j, s in enumerate(("train", "test"))}
-            enc = fit_encoder(fit_rows, numerical, categorical)
-            encoded = store.publish_and_read(enc.transform(fit_rows).select(*enc.features, "target"), f"{tag}-encoded")
-            evals_here = [(sp, sf, rows) for sp, rows in (("train", train), ("test", test))
-                          for sf, rows in (("", rows), ("_synth", evals[sp]))]
-
-            def unit(i=None, cand=None, fold=fold, enc=enc, encoded=encoded, evals_here=evals_here):
-                scorer = fit_classifier(cand, encoded, enc.features, seed)
-                scores = unit_scores(spark, scorer, enc, evals_here, defs)
-                _store_unit(scores, ds.name, experiment, cand.est_name, i, cand.params_json, fold, run_id, name)
-            tasks += [lambda i=i, cand=cand, unit=unit: unit(i, cand) for i, cand in todo]
-    run_parallel(tasks, parallelism)
-    return read_units(spark, name)
-
-
-def _finished_units(spark: SparkSession, name: str) -> set[tuple[int, int]]:
-    """(candidate_id, fold) of the units already stored under ``name``."""
-    fs, base, jvm = store._hadoop_fs(spark, f"{store.work_root(spark)}/{name}/units")
-    if not fs.exists(base):
-        return set()
-    out = set()
-    for status in fs.listStatus(base):
-        unit = status.getPath().getName()
-        if store.latest_version(spark, f"{name}/units/{unit}"):
-            cid, fold = unit.removeprefix("c").split("-f")
-            out.add((int(cid), int(fold)))
-    return out
-
-
-def read_units(spark: SparkSession, name: str) -> DataFrame:
-    """The newest finished version of every stored unit, as one search-log table."""
-    fs, base, jvm = store._hadoop_fs(spark, f"{store.work_root(spark)}/{name}/units")
-    paths = []
-    if fs.exists(base):
-        for status in fs.listStatus(base):
-            p = store.latest_version(spark, f"{name}/units/{status.getPath().getName()}")
-            if p:
-                paths.append(p)
-    if not paths:
-        raise FileNotFoundError(f"no finished search units under {name}")
-    return spark.read.parquet(*paths).select(*LOG_COLUMNS)
-
-
-def _store_unit(scores: DataFrame, dataset: str, experiment: str, est_name: str, cid: int, params: str,
-                fold: int, run_id: int, name: str) -> None:
-    unit = scores.select(F.lit(dataset).alias("dataset"), F.lit(experiment).alias("experiment"),
-                         F.lit(est_name).alias("est_name"), F.lit(cid).cast("int").alias("candidate_id"),
-                         F.lit(params).alias("params"), F.lit(fold).cast("int").alias("fold"),
-                         "split", "scorer", F.col("value").cast("double"),
-                         F.lit(run_id).cast("long").alias("run_id"), F.current_timestamp().alias("finished_at"))
-    store.publish(unit.coalesce(1), f"{name}/units/c{cid:04d}-f{fold}")
-
-
-def run_size_sweep(spark: SparkSession, ds: C.Dataset, defs: list[SliceDef], grid: list[Candidate],
-                   factors: list[float], folds: int, seed: int, name: str,
-                   parallelism: int = PARALLELISM) -> DataFrame:
-    """Every (pipeline, size factor) candidate on every fold; sizes are whole tenths of the
-    training rows, computed exactly as ``tenths * rows // 10``."""
-    key = "_key"
-    df = ds.df.withColumn(key, C.row_ref(ds.df))
-    columns = ds.features + ["target"]
-    numerical = [c for c in ds.features if ds.role(c) == "numerical"]
-    categorical = [c for c in ds.features if c not in numerical]
-    folded = store.publish_and_read(stratified_folds(df, "target", folds, seed, key), f"{name}/folds")
-    done = _finished_units(spark, name)
-    tenths = [int(round(f * 10)) for f in factors]
-    run_id = time.time_ns()
-    tasks = []
-    for fold in range(folds):
-        train = folded.filter(F.col("fold") != fold).drop("fold")
-        test = folded.filter(F.col("fold") == fold).drop("fold")
-        fits: dict[str, tuple] = {}
-        for gi, cand in enumerate(grid):
-            for ti, t in enumerate(tenths):
-                cid = gi * len(tenths) + ti
-                if (cid, fold) in done:
-                    continue
-                setting = (cand.generator, json.dumps(cand.gen_params, sort_keys=True))
-                if setting not in fits:
-                    fit = GeneratorFit(spark, ds, train, cand.generator, columns, cand.gen_params, seed)
-                    n_train = train.count()
-                    n_max = max(tenths) * n_train // 10
-                    tag = f"{name}/samples/{cand.generator}-g{gi}-f{fold}-n{n_max}"
-                    fits[setting] = (n_train, fit.draw(n_max, seed + 1000 * fold, f"{tag}-fit"),
-                                            {s: fit.draw(n_max, seed + 1000 * fold + 7 + j, f"{tag}-eval-{s}")
-                                             for j, s in enumerate(("train", "test"))})
-                n_train, sample, evals = fits[setting]
-
-                def unit(cid=cid, cand=cand, t=t, fold=fold, train=train, test=test, sample=sample, evals=evals,
-                         n_train=n_train):
-                    n = t * n_train // 10
-                    rows = sample.filter(F.col("synth_id") < n).select(*columns)
-                    enc = fit_encoder(rows, numerical, categorical)
-                    encoded = store.publish_and_read(enc.transform(rows).select(*enc.features, "target"),
-                                                     f"{name}/encoded/c{cid:04d}-f{fold}")
-                    scorer = fit_classifier(cand, encoded, enc.features, seed)
-                    evals_here = [(sp, sf, r) for sp, real in (("train", train), ("test", test))
-                                  for sf, r in (("", real), ("_synth", evals[sp].filter(F.col("synth_id") < n)))]
-                    scores = unit_scores(spark, scorer, enc, evals_here, defs)
-                    params = json.dumps({"n_rows": t / 10})
-                    _store_unit(scores, ds.name, "synth_size", cand.est_name, cid, params, fold, run_id, name)
-                tasks.append(unit)
-    run_parallel(tasks, parallelism)
-    return read_units(spark, name)
-
-
-def run_parallel(tasks: list, parallelism: int) -> None:
-    """Run independent units from a few driver threads, as MLlib's tuning estimators do, so
-    the small jobs of one unit overlap with those of others."""
-    if parallelism <= 1:
-        for task in tasks:
-            task()
-        return
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for f in [pool.submit(task) for task in tasks]:
-            f.result()
