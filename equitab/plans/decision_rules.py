@@ -146,7 +146,10 @@ def score_density(spark: SparkSession, root: str, points: int = 101) -> DataFram
                                           F.first("h").alias("h"))
     density = F.when((F.col("n_g") >= 2) & (F.col("h") > 0),
                      F.col("share") / (F.col("n_g") * F.col("h")) * F.col("s"))
-    return sums.select("grp", (F.col("i") / F.lit(points - 1)).alias("x"), density.cast("double").alias("density"))
+    densities = sums.select("grp", "i", density.cast("double").alias("density"))
+    every = spark.createDataFrame([("dis",), ("adv",)], "grp string").select("grp", F.explode(grid).alias("i"))
+    full = every.join(densities, ["grp", "i"], "left")     # a group without rows has points without a density
+    return full.select("grp", (F.col("i") / F.lit(points - 1)).alias("x"), "density")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -297,9 +300,9 @@ SCORE_DENSITY_SQL = f"""
 with s as (select case when age > 60 then 'dis' else 'adv' end as grp, score from ({_CREDIT_SCORED}) x where age is not null),
 g as (select grp, count(*) as n_g, stddev_samp(score) * pow(count(*), -0.2) as h from s group by grp),
 g2 as (select grp, n_g, h, n_g / sum(n_g) over () as share from g),
-grid as (select i / 100.0 as x from range(0, 101) t(i))
-select g2.grp, grid.x,
+grid as (select grp, i / 100.0 as x from range(0, 101) t(i), (values ('dis'), ('adv')) v(grp))
+select grid.grp, grid.x,
        case when n_g >= 2 and h > 0 then share / (n_g * h) * sum(exp(-0.5 * pow((grid.x - s.score) / h, 2)) / sqrt(2 * pi())) end as density
-from g2 cross join grid join s on s.grp = g2.grp
-group by g2.grp, grid.x, n_g, h, share
+from grid left join g2 on g2.grp = grid.grp left join s on s.grp = grid.grp
+group by grid.grp, grid.x, n_g, h, share
 """
