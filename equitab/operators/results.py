@@ -74,16 +74,20 @@ def tidy_scores(raw: DataFrame) -> DataFrame:
     return parse_names(latest_writes(raw))
 
 
-def fold_summary(tidy: DataFrame) -> DataFrame:
-    """Mean and population deviation over folds (NULL if any fold is NULL) and rank in pipeline."""
+def fold_summary(tidy: DataFrame, *extra: str) -> DataFrame:
+    """Mean and population deviation over folds (NULL if any fold is NULL) and rank in pipeline.
+
+    ``extra`` names columns of a candidate, such as its params, to carry along.
+    """
     keys = CANDIDATE + SCORE_KEYS
     complete = F.count("value") == F.count(F.lit(1))
     agg = tidy.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_folds"),
                                   F.when(complete, F.avg("value")).alias("mean"),
-                                  F.when(complete, F.stddev_pop("value")).alias("std"))
+                                  F.when(complete, F.stddev_pop("value")).alias("std"),
+                                  *[F.max(c).alias(c) for c in extra])
     peers = [k for k in keys if k != "candidate_id"]
     rank = F.rank().over(Window.partitionBy(*peers).orderBy(F.desc_nulls_last("mean"))).cast("int")
-    return agg.select(*keys, "n_folds", "mean", "std", rank.alias("rank"))
+    return agg.select(*keys, "n_folds", "mean", "std", rank.alias("rank"), *extra)
 
 
 def candidate_params(tidy: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from equitab.sources.config import load_group_specs
 from equitab.sources.tables import read_checked
 
 
+CANDIDATE_COLUMNS = ("params", "size_factor")
+
+
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_checked(spark, root, "search_scores")
 
@@ -33,11 +36,17 @@ def fold_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The fold summary, written once: the jobs below read it more than once, but not the log."""
-    return store.publish_and_read(RS.fold_summary(_tidy(spark, root)), "fold_summary")
+    return summary_with_params(spark, root).drop(*CANDIDATE_COLUMNS)
+
+
+def summary_with_params(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fold summary with each candidate's params and size factor."""
+    return store.publish_and_read(RS.fold_summary(_tidy(spark, root), *CANDIDATE_COLUMNS), "fold_summary")
 
 
 def best_params(spark: SparkSession, root: str) -> DataFrame:
-    return RS.best_params(_stored_summary(spark, root), _tidy(spark, root))
+    summary = summary_with_params(spark, root)
+    return RS.best_params(summary.drop(*CANDIDATE_COLUMNS), summary)
 
 
 def best_results(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +87,8 @@ def constraint_effect(spark: SparkSession, root: str) -> DataFrame:
 
 
 def size_curve(spark: SparkSession, root: str) -> DataFrame:
-    tidy = _tidy(spark, root)
-    return RS.size_curve(RS.fold_summary(tidy), tidy)
+    summary = summary_with_params(spark, root)
+    return RS.size_curve(summary.drop(*CANDIDATE_COLUMNS), summary)
 
 
 def pending_units(spark: SparkSession, root: str) -> DataFrame:
