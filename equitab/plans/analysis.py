@@ -36,12 +36,12 @@ def fold_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The fold summary, written once: the jobs below read it more than once, but not the log."""
-    return summary_with_params(spark, root).drop(*CANDIDATE_COLUMNS)
+    return store.publish_and_read(RS.fold_summary(_tidy(spark, root)), "fold_summary")
 
 
 def summary_with_params(spark: SparkSession, root: str) -> DataFrame:
     """The stored fold summary with each candidate's params and size factor."""
-    return store.publish_and_read(RS.fold_summary(_tidy(spark, root), *CANDIDATE_COLUMNS), "fold_summary")
+    return store.publish_and_read(RS.fold_summary(_tidy(spark, root), *CANDIDATE_COLUMNS), "fold_summary_with_params")
 
 
 def best_params(spark: SparkSession, root: str) -> DataFrame:
