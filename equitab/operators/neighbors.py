@@ -7,6 +7,9 @@ settled go to the next, twice coarser level; the number of levels is logarithmic
 Points are de-duplicated first: identical training coordinates keep only their k smallest keys
 (nothing else can be chosen), and identical query coordinates are searched once, so repeated values
 cost nothing extra. Each level's results are written to the work folder to cut lineage.
+
+All joins are merge joins by hint: the stored tables are small as files but not in memory, and a query
+becomes 3**d probes, so a join that Spark would broadcast by file size could fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -111,16 +114,16 @@ def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
         probe = active.select(*g, *q, F.explode(offsets).alias("o"))
         probe = probe.select(*g, *q, *[(cell(qi) + F.col("o")[i]).alias(f"c{i}") for i, qi in enumerate(q)])
         cells = tr.select("*", *[cell(ti).alias(f"c{i}") for i, ti in enumerate(t)])
-        cand = probe.join(cells, g + [f"c{i}" for i in range(d)]).select(*g, *q, *nb_cols, dist2.alias("dist2"))
+        cand = probe.join(cells.hint("merge"), g + [f"c{i}" for i in range(d)]).select(*g, *q, *nb_cols, dist2.alias("dist2"))
         top = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*g, *q).orderBy(*order))) \
                   .filter(F.col("rank") <= k)
         top = store.publish_and_read(top, "tmp/knn_level")
         status = top.groupBy(*g, *q).agg(F.count(F.lit(1)).alias("m"), F.max("dist2").alias("kth"))
-        status = active.join(status, g + q, "left")
+        status = active.join(status.hint("merge"), g + q, "left")
         enough = F.coalesce(F.col("m") >= k, F.lit(False))
         settled = whole | (enough & (F.lit(not exact) | (F.col("kth") < F.lit(side * side))))
         status = store.publish_and_read(status.withColumn("settled", settled), "tmp/knn_status")
-        done.append(top.join(status.filter("settled").select(*g, *q), g + q, "left_semi"))
+        done.append(top.join(status.filter("settled").select(*g, *q).hint("merge"), g + q, "left_semi"))
         active = store.publish_and_read(status.filter(~F.col("settled")).select(*g, *q), "tmp/knn_queries")
         if active.limit(1).count() == 0:
             break
@@ -128,5 +131,5 @@ def knn_join(queries: DataFrame, train: DataFrame, features: list[str], k: int,
     results = reduce(DataFrame.unionByName, done)
     keyed = queries.filter(present).select(*query_keys, *[F.col(b).alias(gi) for b, gi in zip(by, g)],
                                            *[F.col(f).cast("double").alias(qi) for f, qi in zip(features, q)])
-    return keyed.join(results, g + q).select(*query_keys, F.col("rank").cast("int"), *nb_cols,
+    return keyed.join(results.hint("merge"), g + q).select(*query_keys, F.col("rank").cast("int"), *nb_cols,
                                          F.sqrt("dist2").alias("distance"))

@@ -6,6 +6,7 @@ from equitab.operators.neighbors import TIE_DECIMALS, knn_join
 from equitab.operators.prepare import CREDIT_FEATURES
 from equitab.plans import classifiers as K
 from equitab.plans.training import is_test_row
+from equitab.sources.store import publish_and_read
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches
 
@@ -75,6 +76,19 @@ def test_knn_join_is_exact_with_ties_duplicates_and_outliers(spark):
         assert np.allclose([m[2] for m in mine], [w[1] for w in want])
 
 
+def test_knn_join_broadcasts_nothing_that_grows(spark, monkeypatch):
+    plans = []
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish_and_read(df, name)
+    monkeypatch.setattr("equitab.operators.neighbors.store.publish_and_read", recorded)
+    rows = spark.range(300).select(F.col("id").alias("row_id"), F.rand(1).alias("a"), F.rand(2).alias("b"))
+    found = knn_join(rows.withColumnRenamed("row_id", "qid"), rows, ["a", "b"], 3, ["qid"], ["row_id"])
+    assert found.count() == 900
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_knn_classifier_matches_brute_force(spark):
     root = sf_dir("0.01")
     law = C.prepared(spark, root, "LAW SCHOOL").select("row_id", *K.LAW_KNN_FEATURES, "target")
