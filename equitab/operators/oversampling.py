@@ -6,7 +6,8 @@ class uniformly (by a hash draw of its id), one of ``r``'s ``k`` nearest same-cl
 columns rounded), categorical values are the most frequent value among ``r``'s neighbours (ties
 to the smaller value). A row without neighbours (a class of one row) is reproduced as it is.
 The neighbours come from the grid kNN join; the picks are equi-joins on random keys, so no real
-row, however often drawn, concentrates work in one task.
+row, however often drawn, concentrates work in one task. They are merge joins by hint, because real
+rows take far more memory than their files, by whose size Spark would choose what to broadcast.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def neighbour_modes(df: DataFrame, nbs: DataFrame, categorical: list[str], key:
     """(key, <categorical>...): the most frequent value of each column among a row's neighbours."""
     values = df.select(F.col(key).alias(f"nb_{key}"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in categorical])))
-    counts = nbs.select(key, f"nb_{key}").join(values, f"nb_{key}") \
+    counts = nbs.select(key, f"nb_{key}").join(values.hint("merge"), f"nb_{key}") \
                 .groupBy(key, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     modes = counts.groupBy(key, "column_name").agg(F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode"))
     return modes.groupBy(key).pivot("column_name", categorical).agg(F.first("mode"))
@@ -71,10 +72,10 @@ def smote(spark: SparkSession, df: DataFrame, label: str, numerical: list[str],
     n_nb = nbs.groupBy(key).agg(F.count(F.lit(1)).alias("n_nb"))
     modes = neighbour_modes(df, nbs, categorical, key).select(key, *[F.col(f"`{c}`").alias(f"mode_{c}") for c in categorical])
 
-    base = picks.join(ranked, [label, "pick"]).join(n_nb, key, "left")
+    base = picks.join(ranked.hint("merge"), [label, "pick"]).join(n_nb.hint("merge"), key, "left")
     base = base.withColumn("nb_rank", F.floor(F.col("u_nb") * F.coalesce("n_nb", F.lit(0))).cast("int") + 1)
-    rows = base.join(nbs.select(key, "nb_rank", f"nb_{key}", *[f"nb_{c}" for c in numerical]), [key, "nb_rank"], "left") \
-               .join(modes, key, "left")
+    rows = base.join(nbs.select(key, "nb_rank", f"nb_{key}", *[f"nb_{c}" for c in numerical]).hint("merge"), [key, "nb_rank"], "left") \
+               .join(modes.hint("merge"), key, "left")
     out = []
     for c in features:
         if c in numerical:
