@@ -22,6 +22,16 @@ def test_gradient_matches_finite_differences():
         assert abs((up - down) / 2e-6 - grad[i]) < 1e-4 * max(1.0, abs(grad[i]))
 
 
+def test_single_precision_gradient_stays_single_and_close():
+    rng = np.random.default_rng(4)
+    x = np.hstack([rng.standard_normal((50, 2)), np.eye(3)[rng.integers(0, 3, 50)], np.eye(2)[rng.integers(0, 2, 50)]])
+    exact = [V.init_weights(7, 1), x, rng.standard_normal((50, V.LATENT))]
+    loss, grad = V.loss_and_grad(*exact, 2, [(2, 5), (5, 7)])
+    fast_loss, fast = V.loss_and_grad(*[a.astype(np.float32) for a in exact], 2, [(2, 5), (5, 7)])
+    assert fast.dtype == np.float32 and abs(fast_loss / loss - 1) < 1e-4
+    assert np.abs(fast - grad).max() < 1e-4 * np.abs(grad).max()
+
+
 def test_training_lowers_the_loss_on_made_up_rows(spark):
     rng = np.random.default_rng(7)
     rows = [(float(a), float(2 * a + rng.normal(0, 0.1)), "u" if a > 0 else "v") for a in rng.standard_normal(400)]
