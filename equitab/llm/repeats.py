@@ -23,6 +23,7 @@ from equitab.llm.durable import durable
 from equitab.llm.text import Bite, RangeHash, bites, group_starts, mix, spread
 
 _PLACE_BITS = np.uint64(31)
+_ANCHOR_ZEROS = np.uint64(24)  # low bits of an anchor's hash that are 0, so that less has to be moved
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def runs_of(values: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> R
     n = np.diff(first, append=len(anchor))
     start = starts[first]
     context = hashes.of(start, start + n - 1 + width) ^ mix(n.astype(np.uint64))
-    return Runs(start, n, grams[anchor[first]], context)
+    # Anchors only bring runs together. Two that share a hash cost a closer look, as two contexts of one anchor do.
+    return Runs(start, n, grams[anchor[first]] >> _ANCHOR_ZEROS << _ANCHOR_ZEROS, context)
 
 REPEATED, UNSETTLED, WIDE = 1, 2, 3
 _SAMPLED_DOCUMENTS = 20_000
@@ -176,10 +178,10 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions(*order).mapInArrow(_settle, FOUND_SCHEMA)
 
 
-def find_runs(documents: DataFrame, sequence: Sequence, width: int, gram: int) -> DataFrame:
-    """Repeated and unsettled runs of a table with ``doc_id`` and ``text``, computed once."""
+def find_runs(documents: DataFrame, sequence: Sequence, width: int, gram: int, *columns: str) -> DataFrame:
+    """Repeated and unsettled runs of a table with ``doc_id`` and ``text``, computed once; only ``columns`` if given are stored."""
     wide = _wide_anchors(documents, sequence, width, gram)
-    return durable(settle(map_runs(documents, sequence, width, gram, wide)))
+    return durable(settle(map_runs(documents, sequence, width, gram, wide)).select(*columns or ["*"]))
 
 
 def per_document(rows: DataFrame, *columns: str) -> DataFrame:

@@ -188,11 +188,12 @@ def remove_repeated_strings(documents: DataFrame, width: int = WIDTH, gram: int
     """
     texts = documents.select("doc_id", "text")
     keyed = texts.where("doc_id is not null")
-    runs = find_runs(keyed, lambda bite: (BYTE_VALUE[bite.data], bite.offsets), width, gram)
+    place = ["doc_id", "start", "n"]  # where a string starts first makes no difference to what is cut
+    runs = find_runs(keyed, lambda bite: (BYTE_VALUE[bite.data], bite.offsets), width, gram, *place, "anchor", "kind")
     segments = _segments(keyed, runs.where(F.col("kind") != REPEATED), width)
     sorted_rows = segments.repartition("key").sortWithinPartitions("key", "doc_id", "start")
     compared = sorted_rows.mapInArrow(_compare(width), FOUND_SCHEMA)
-    found = per_document(runs.where(F.col("kind") == REPEATED).union(compared), "start", "n")
+    found = per_document(runs.where(F.col("kind") == REPEATED).select(place).union(compared.select(place)), "start", "n")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from equitab.llm.repeats import runs_of
 from equitab.llm.substrings import remove_repeated_passages
 from equitab.llm.suffixes import remove_repeated_strings, sort_suffixes
 from tests.llm.rows import WORD, table, texts
@@ -66,6 +67,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert {r.text for r in remove_repeated_passages(unkeyed).collect()} == {r.text for r in rows.collect()}
 
 
+def test_runs_are_keyed_by_short_hashes():
+    values = np.random.default_rng(1).integers(0, 1 << 62, 5_000).astype(np.uint64)
+    runs = runs_of(np.tile(values, 2), np.array([0, 5_000, 10_000]), 100, 32)
+    half = len(runs.n) // 2
+    assert runs.n[:half].sum() == 4_901 and half > 50
+    assert len(np.unique(runs.anchor)) == len(np.unique(runs.context)) == half
+    assert (runs.anchor[:half] == runs.anchor[half:]).all() and (runs.context[:half] == runs.context[half:]).all()
+    assert not (runs.anchor & np.uint64((1 << 24) - 1)).any()
+
+
 def test_suffix_order():
     random = np.random.default_rng(3)
     data = np.concatenate([np.tile(random.integers(97, 99, 70, np.uint8), 6), random.integers(97, 99, 200, np.uint8)])
