@@ -14,7 +14,8 @@ of the links found this way are then known, and only pairs from different compon
 Copies with too many edits stay outside such a component and would meet all of it again. But two sets
 compared with the same document, their hub, can only be similar if they share enough tokens that the hub
 lacks, or if their common parts with the hub are large enough by themselves. So sets of one hub meet
-over the tokens that they hold beyond it, which are few and rare.
+over the tokens that they hold beyond it, which are few and rare. A set that is far from its hub meets
+others by its prefix tokens, but not those that the two counts of tokens shared with the hub rule out.
 """
 
 from __future__ import annotations
@@ -242,7 +243,8 @@ def compared_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT)
 
     For pairs marked ``central``, ``beyond`` holds the tokens that only ``b`` has, ``common`` and
     ``size`` count the shared tokens and those of ``b``, and ``hub_size`` those of ``a``. They are also
-    returned if not linked, down to the similarity at which both could still have a common neighbour.
+    returned if not linked; ``beyond`` is null below the similarity at which both could still have a common
+    neighbour.
     The pairs of one document ``a`` are split over several keys, each with a copy of its text.
     """
     keys = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_TASK_KEY).alias("keys"))
@@ -270,9 +272,10 @@ def compared_pairs(pairs: DataFrame, packed: DataFrame, percent: int = PERCENT)
                         both = len(np.intersect1d(own, other, assume_unique=True))
                         either = len(own) + len(other) - both
                         linked, central = both > 0 and 100 * both >= percent * either, rank[row] == 2
-                        if linked or central and both and 100 * both >= (2 * percent - 100) * either:
+                        if linked or central and both:
+                            near = central and 100 * both >= (2 * percent - 100) * either
                             found.append((a[row], doc[row], linked, both, len(other), len(own)))
-                            beyond.append(np.setdiff1d(other, own, assume_unique=True).astype(np.int64) if central else None)
+                            beyond.append(np.setdiff1d(other, own, assume_unique=True).astype(np.int64) if near else None)
             columns = np.array(found, np.int64).reshape(-1, 6).T
             yield pa.record_batch([*(pa.array(c) for c in columns[:2]), pa.array(columns[2] > 0), *(pa.array(c) for c in columns[3:]),
                                    pa.array(beyond, pa.list_(pa.int64()))], names=[f.split()[0] for f in COMPARED.split(", ")])
@@ -313,18 +316,28 @@ def _pair_columns() -> tuple[Column, Column]:
     return F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
 
 
-def _open_pairs(postings: DataFrame, grouped: DataFrame, around: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of different components and hubs that share as many prefix tokens as they must."""
-    rows = (postings.join(grouped, "doc_id", "left").join(around.select("doc_id", "hub"), "doc_id", "left")
+def _open_pairs(postings: DataFrame, grouped: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different components and hubs that share as many prefix tokens as they must.
+
+    Two sets share at most the smaller of their common parts with a hub and the smaller of their parts beyond it.
+    Without a hub, a set is its own.
+    """
+    around = F.when(F.col("near"), F.col("hub"))
+    rows = (postings.join(grouped, "doc_id", "left").join(measured.select("doc_id", "hub", "common", "near"), "doc_id", "left")
             .withColumn("group", F.coalesce("group", "doc_id"))
-            .select("token", "doc_id", "size", "level", "asks", "group",
-                    F.xxhash64(F.coalesce("hub", "group"), F.col("hub").isNull()).alias("block")))
+            .select("token", "doc_id", "size", "level", "asks", "group", F.coalesce("hub", "doc_id").alias("hub"),
+                    F.coalesce(F.col("common").cast("int"), "size").alias("common"),
+                    F.xxhash64(F.coalesce(around, "group"), around.isNull()).alias("block")))
     left, right, condition = _across(rows, ["token"], "block")
+    most = F.least("l.common", "r.common") + F.least(F.col("l.size") - F.col("l.common"), F.col("r.size") - F.col("r.common"))
+    needed = F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
     asked = F.least("l.asks", "r.asks")
     least = _fewest_shared(F.col("l.size"), F.col("r.size"), asked, percent)
     pairs = left.join(right, condition & (F.col("l.size") * percent <= F.col("r.size") * 100)
                       & (F.col("r.size") * percent <= F.col("l.size") * 100)
-                      & (F.greatest("l.level", "r.level") <= asked) & (F.least("l.entries", "r.entries") >= least))
+                      & (F.greatest("l.level", "r.level") <= asked) & (F.least("l.entries", "r.entries") >= least)
+                      & ((F.col("l.hub") != F.col("r.hub")) | (most >= needed))
+                      & (F.col("l.hub") != F.col("r.doc_id")) & (F.col("r.hub") != F.col("l.doc_id")))  # compared already
     return (pairs.groupBy(*_pair_columns()).agg(F.count("*").alias("shared"), F.first(least).alias("least"))
             .where("shared >= least").select("a", "b"))
 
@@ -361,12 +374,14 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     postings = _postings(texts, frequent_shingles(texts), percent)
     rows = durable(postings.repartition("token").sortWithinPartitions("token", "size", "doc_id").mapInArrow(_meet(percent), POSTING))
     sets, shared = rows.where("level = 0"), rows.where("level > 0")
-    packed = durable(_packed_texts(texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])))
+    packed = durable(_packed_texts(texts.where("text is not null")).join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
     compared = durable(compared_pairs(_pairs_with_hubs(shared, percent), packed, percent))
     links = compared.where("linked").select("a", "b")
-    around = compared.where("beyond is not null").withColumnsRenamed({"a": "hub", "b": "doc_id"})
+    measured = (compared.where("beyond is not null or not linked").withColumnsRenamed({"a": "hub", "b": "doc_id"})
+                .withColumn("near", F.col("beyond").isNotNull()))
+    around = measured.where("near").drop("near")
     linked = components(links).toDF("doc_id", "group")
-    pairs = _open_pairs(shared, linked, around, percent).union(_pairs_around_hubs(around, linked, percent)).distinct()
+    pairs = _open_pairs(shared, linked, measured, percent).union(_pairs_around_hubs(around, linked, percent)).distinct()
     others = compared_pairs(pairs.withColumn("central", F.lit(False)), packed, percent).select("a", "b")
     grouped = components(links.union(others).union(sets.where("twin <> doc_id").select("twin", "doc_id")))
     return sets.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

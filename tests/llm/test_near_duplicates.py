@@ -3,7 +3,7 @@
 import random
 
 from equitab.llm.components import components
-from equitab.llm.jaccard import near_duplicates
+from equitab.llm.jaccard import POSTING, _open_pairs, _packed_texts, compared_pairs, near_duplicates
 from tests.llm.rows import WORD, table, texts
 
 
@@ -48,7 +48,21 @@ def test_copies_at_the_edge_of_similarity(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, rows)).collect()} == expected
 
 
-def test_groups_match_all_pairs(spark):
+def test_texts_far_from_a_hub_do_not_meet_its_copies(spark):
+    """What texts 1 to 3 and text 9 share with their hub 0 rules out that they are similar; text 10 has no hub."""
+    words = [f"w{i}" for i in range(104)]
+    rows = {0: " ".join(words), 9: " ".join(words[:60] + [f"x{i}" for i in range(44)])} | {i: " ".join(words[:-1] + [f"y{i}"]) for i in (1, 2, 3)}
+    pairs = spark.createDataFrame([(0, i, True) for i in (1, 2, 3, 9)], "a long, b long, central boolean")
+    compared = compared_pairs(pairs, _packed_texts(table(spark, rows).select("doc_id", "text")))
+    measured = compared.selectExpr("a as hub", "b as doc_id", "common", "linked", "beyond is not null as near").cache()
+    assert {r.doc_id: (r.common, r.linked, r.near) for r in measured.collect()} == {i: (99, True, True) for i in (1, 2, 3)} | {9: (56, False, False)}
+    postings = spark.createDataFrame([(token, 100, i, 1, 8, i) for token in range(60) for i in (1, 2, 3, 9, 10)], POSTING)
+    grouped = spark.createDataFrame([(i, 0) for i in (1, 2, 3)], "doc_id long, group long")
+    found = _open_pairs(postings, grouped, measured, 80).collect()
+    assert {(r.a, r.b) for r in found} == {(1, 10), (2, 10), (3, 10), (9, 10)}
+
+
+def test_groupedmatch_all_pairs(spark):
     rows = texts(6, 90)
     base = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
     rows |= {100 + i: " ".join(base[:20 + i % 6]) for i in range(30)}  # a chain of sizes
