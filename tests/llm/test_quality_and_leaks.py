@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from equitab.llm.decontamination import fewest_edits, find_leaks
-from equitab.llm.quality import COUNTS, judge_documents, judge_quality
+from equitab.llm.quality import COUNTS, judge_documents, judge_quality, measure, split_texts
 from equitab.sources.tables import read_table
 from tests.conftest import sf_dir
 from tests.llm.rows import WORD, table, texts
@@ -58,6 +58,14 @@ def test_perplexity_knows_the_order_of_words(spark):
     assert got[60] > max(v for k, v in got.items() if k < 60) + 1
 
 
+def test_texts_move_once_and_share_their_n_grams(spark):
+    rows = table(spark, texts(3))
+    assert split_texts(rows.coalesce(1), 4).where("part < 0").count() == 1  # one pack for both languages
+    measured = measure(rows)
+    measured.collect()
+    assert measured._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("MapInArrow") == 1
+
+
 def test_low_quality_documents_are_rejected(spark):
     root = sf_dir("0.1")
     judged = judge_documents(spark, root).where("not base_failed").join(read_table(spark, root, "labels"), "doc_id")
