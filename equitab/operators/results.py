generator_ranking: move the search log once, by candidate

Symptom: generator_ranking wrote and read 130 MB of shuffle for a log of 13 MB, and 140 MB of disk.
Evidence: The log went out by candidate and fold (44 MB), then 1.37 million scores moved again to bring a candidate's folds together (65 MB), then the summary moved for its ranks (20 MB). The params went along although no step used them.
Fix: The log is dealt out by dataset, experiment and candidate, which also serves the summary over folds. Each column of a newest write has its own aggregate, so unused params are not even read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 317 s, shuffle 0.57 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 512 -> 447 MB; at 6 GB of input CPU 878 -> 503 s, shuffle 2.78 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 741 -> 640 MB; with hot keys, at 1 GB of input CPU 547 -> 319 s, shuffle 0.60 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 476 -> 447 MB.

@@ -32,15 +32,16 @@ def _reject(bad: Column, message: Column, value: Column) -> Column:
 def latest_writes(raw: DataFrame) -> DataFrame:
     """Rows of each unit's newest write, then one row per unit, split and scorer.
 
-    Ties go to the greater run_id, then the greater value. The aggregate groups by a superset
-    of the window's keys, so it reuses the window's shuffle.
+    Ties go to the greater run_id, then the greater value. The rows are dealt out by candidate, so that one
+    shuffle serves the window, the aggregate and a later summary over a candidate's folds. Each column has
+    its own aggregate: a job that does not use the long params does not move them either.
     """
-    newest = raw.withColumn("_newest", F.max("finished_at").over(Window.partitionBy(*UNIT))) \
-                .filter(F.col("finished_at") == F.col("_newest"))
-    picked = newest.groupBy(*UNIT, "split", "scorer").agg(
-        F.max_by(F.struct("params", "value", "run_id", "finished_at"),
-                 F.struct("run_id", "value")).alias("p"))
-    return picked.select(*UNIT, "split", "scorer", "p.params", "p.value", "p.run_id", "p.finished_at")
+    by_candidate = raw.repartition("dataset", "experiment", "candidate_id")
+    newest = by_candidate.withColumn("_newest", F.max("finished_at").over(Window.partitionBy(*UNIT))) \
+                         .filter(F.col("finished_at") == F.col("_newest"))
+    order = F.struct("run_id", "value")
+    return newest.groupBy(*UNIT, "split", "scorer").agg(
+        *[F.max_by(c, order).alias(c) for c in ("params", "value", "run_id", "finished_at")])
 
 
 def parse_names(df: DataFrame) -> DataFrame:

@@ -45,6 +45,25 @@ def test_restart_replaces_whole_unit(spark):
     assert [(r.metric, r.value) for r in out] == [("f1", 0.7)]
 
 
+def test_ties_and_missing_values_within_a_write(spark):
+    key, at = ("D", "param_tuning", "GC|PREP|LR", 1), "2026-01-01 00:00:00"
+    rows = [(*key, "first", 0, "test", "f1", 0.9, 1, at), (*key, "second", 0, "test", "f1", 0.3, 2, at), (*key, "third", 0, "test", "f1", 0.4, 2, at),
+            (*key, "a", 0, "test", "fnr", 0.5, 1, at), (*key, "b", 0, "test", "fnr", None, 2, at),
+            (*key, "a", 1, "test", "f1", 0.6, 1, at), (*key, "a", 1, "test", "f1", 0.6, 1, at),
+            (None, None, None, None, None, None, None, None, None, None, at), (*key, "a", 2, "test", "f1", 0.6, 1, None)]
+    raw = spark.createDataFrame(rows, "dataset string, experiment string, est_name string, candidate_id int, params string, fold int, "
+                                      "split string, scorer string, value double, run_id long, finished_at string").withColumn("finished_at", F.to_timestamp("finished_at"))
+    out = {(r.fold, r.scorer): (r.params, r.value, r.run_id) for r in RS.latest_writes(raw).collect()}
+    assert out == {(0, "f1"): ("third", 0.4, 2), (0, "fnr"): ("b", None, 2), (1, "f1"): ("a", 0.6, 1), (None, None): (None, None, None)}
+
+
+def test_summary_moves_the_log_once_and_without_params(spark, capsys):
+    raw = spark.read.parquet(sf_dir() + "/search_scores.parquet")
+    RS.fold_summary(RS.tidy_scores(raw)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "params" not in plan      # the log by candidate, its summary by pipeline
+
+
 def test_report_lines(spark):
     lines = A.write_report(spark, sf_dir("0.01"))
     files = {r.file_name for r in lines.collect()}
